@@ -53,9 +53,14 @@ def count_outside_quotes(line: Column, ch: str) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
 
 
+def count_in(bare: Column, ch: str) -> Column:
+    return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
+
+
 def detect_delimiter(header: Column) -> Column:
     """Most frequent candidate in the header outside quotes; ties go to the earlier one; ``,`` if none."""
-    counts = [count_outside_quotes(header, d) for d in DELIMITERS]
+    bare = F.regexp_replace(header, _QUOTED, "")
+    counts = [count_in(bare, d) for d in DELIMITERS]
     best = F.greatest(*counts)
     choice = F.when(best == 0, F.lit(","))
     for d, c in zip(DELIMITERS, counts):

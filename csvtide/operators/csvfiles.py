@@ -62,10 +62,11 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     text = F.col("_text")
     staged = materialize(
         staged,
-        delimiter=ct.detect_delimiter(ct.header_line(text)),
+        _header_line=ct.header_line(text),
         line_ending=ct.line_ending(text),
         _raw_records=F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(ct.RECORD_PATTERN), 1),
     ).drop("_text")
+    staged = materialize(staged, delimiter=ct.detect_delimiter(F.col("_header_line"))).drop("_header_line")
     staged = materialize(staged, _records=ct.drop_final_empty(F.col("_raw_records"))).drop("_raw_records")
     staged = materialize(
         staged,
@@ -169,28 +170,67 @@ def header_names(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _column_type(values) -> F.Column:
-    """Type of a column from the array of its non-null values (first rule all meet)."""
+FLAG_FIELDS = ["n", "all_bool", "all_int", "all_num", "any_frac", "all_date", "all_ts"]
+
+
+def _column_flags(values) -> list[F.Column]:
+    """Which type rules all of a column's non-null values meet.
+
+    Flags of several files combine with AND (``any_frac`` with OR, ``n``
+    by sum), so a column split over many files is typed exactly as if its
+    values were in one.
+    """
+    return [
+        F.size(values).cast("bigint").alias("n"),
+        F.forall(values, tr.is_boolean).alias("all_bool"),
+        F.forall(values, tr.is_bigint).alias("all_int"),
+        F.forall(values, tr.is_number).alias("all_num"),
+        F.exists(values, tr.has_fraction_or_exponent).alias("any_frac"),
+        F.forall(values, tr.is_date).alias("all_date"),
+        F.forall(values, tr.is_timestamp).alias("all_ts"),
+    ]
+
+
+def type_from_flags(f) -> F.Column:
+    """First rule met by every value, from the flags of :func:`_column_flags`."""
     return (
-        F.when(F.size(values) == 0, F.lit("string"))
-        .when(F.forall(values, tr.is_boolean), F.lit("boolean"))
-        .when(F.forall(values, tr.is_bigint), F.lit("bigint"))
-        .when(F.forall(values, tr.is_number) & F.exists(values, tr.has_fraction_or_exponent), F.lit("double"))
-        .when(F.forall(values, tr.is_date), F.lit("date"))
-        .when(F.forall(values, tr.is_timestamp), F.lit("timestamp_ntz"))
+        F.when(f["n"] == 0, F.lit("string"))
+        .when(f["all_bool"], F.lit("boolean"))
+        .when(f["all_int"], F.lit("bigint"))
+        .when(f["all_num"] & f["any_frac"], F.lit("double"))
+        .when(f["all_date"], F.lit("date"))
+        .when(f["all_ts"], F.lit("timestamp_ntz"))
         .otherwise(F.lit("string"))
     )
 
 
-def with_column_types(parsed: DataFrame, profile: bool = False) -> DataFrame:
+def combine_flags(per_file: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine per-file column flags into one type per (keys, position)."""
+    combined = per_file.groupBy(*keys, "position").agg(
+        F.first("column_name").alias("column_name"),
+        F.first("final_name").alias("final_name"),
+        F.sum("n").alias("n"),
+        F.bool_and("all_bool").alias("all_bool"),
+        F.bool_and("all_int").alias("all_int"),
+        F.bool_and("all_num").alias("all_num"),
+        F.bool_or("any_frac").alias("any_frac"),
+        F.bool_and("all_date").alias("all_date"),
+        F.bool_and("all_ts").alias("all_ts"),
+    )
+    return combined.withColumn("data_type", type_from_flags(F.struct(*FLAG_FIELDS)))
+
+
+def with_column_types(parsed: DataFrame, profile: bool = False, only_readable: bool = True) -> DataFrame:
     """Add ``columns``: per column of each readable file its position, header
-    name, final name and inferred type (and, with ``profile``, non-null and
-    distinct typed value counts and the numeric sum).
+    name, final name, type-rule flags and inferred type (and, with
+    ``profile``, non-null and distinct typed value counts and the numeric sum).
 
     Each file's columns are computed from the file's own arrays with
     higher-order functions, so inference needs neither a shuffle nor a join.
+    With ``only_readable`` false, malformed files are kept (their columns
+    are meaningless) so that one pass serves both kinds.
     """
-    named = with_column_names(readable(parsed))
+    named = with_column_names(readable(parsed) if only_readable else parsed)
     positions = F.sequence(F.lit(0), F.col("header_fields") - 1)
     gathered = F.transform(
         positions,
@@ -203,29 +243,28 @@ def with_column_types(parsed: DataFrame, profile: bool = False) -> DataFrame:
     )
     staged = materialize(named, _gathered=gathered)
 
-    def describe(c):
+    def flag(c):
         fields = [c["position"].alias("position"), c["column_name"].alias("column_name"),
-                  c["final_name"].alias("final_name"), _column_type(c["values"]).alias("data_type")]
+                  c["final_name"].alias("final_name"), *_column_flags(c["values"])]
         if profile:
             fields.append(c["values"].alias("values"))
         return F.struct(*fields)
 
-    staged = materialize(staged, columns=F.transform("_gathered", describe)).drop("_gathered")
-    if not profile:
-        return staged
+    staged = materialize(staged, _flagged=F.transform("_gathered", flag)).drop("_gathered")
 
-    def stats(c):
-        t = c["data_type"]
-        numeric = F.aggregate(c["values"], F.lit(0.0), lambda acc, v: acc + v.cast("double"))
-        return F.struct(
-            c["position"].alias("position"), c["column_name"].alias("column_name"),
-            c["final_name"].alias("final_name"), t.alias("data_type"),
-            F.size(c["values"]).cast("bigint").alias("non_null"),
-            F.size(F.array_distinct(F.transform(c["values"], lambda v: tr.canonical_text(t, v)))).cast("bigint").alias("distinct_values"),
-            F.when(t.isin("bigint", "double"), numeric).alias("num_sum"),
-        )
+    def describe(c):
+        fields = [c[name].alias(name) for name in ["position", "column_name", "final_name", *FLAG_FIELDS]]
+        t = type_from_flags(c)
+        fields.append(t.alias("data_type"))
+        if profile:
+            numeric = F.aggregate(c["values"], F.lit(0.0), lambda acc, v: acc + v.cast("double"))
+            fields += [
+                F.size(F.array_distinct(F.transform(c["values"], lambda v: tr.canonical_text(t, v)))).cast("bigint").alias("distinct_values"),
+                F.when(t.isin("bigint", "double"), numeric).alias("num_sum"),
+            ]
+        return F.struct(*fields)
 
-    return materialize(staged.withColumnRenamed("columns", "_described"), columns=F.transform("_described", stats)).drop("_described")
+    return materialize(staged, columns=F.transform("_flagged", describe)).drop("_flagged")
 
 
 def infer_types(parsed: DataFrame) -> DataFrame:
@@ -240,7 +279,9 @@ def typed_profile(parsed: DataFrame) -> DataFrame:
     profiled = with_column_types(parsed, profile=True)
     return profiled.select(
         "version_id", F.size("rows").cast("bigint").alias("rows"), F.explode("columns").alias("c")
-    ).select("version_id", "c.position", "c.data_type", "rows", "c.non_null", "c.distinct_values", "c.num_sum")
+    ).select(
+        "version_id", "c.position", "c.data_type", "rows", F.col("c.n").alias("non_null"), "c.distinct_values", "c.num_sum"
+    )
 
 
 def previous_in_order(rows: DataFrame, keys: list[str], order: list[str], payload: list[str],
