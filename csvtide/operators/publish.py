@@ -57,7 +57,7 @@ class Catalog:
 
     def exists(self, spark: SparkSession, target_table: str) -> bool:
         namespace, table = target_table.split(".", 1)
-        return spark.catalog.tableExists(table.lower(), self.prefix + namespace.lower())
+        return spark.catalog.tableExists(f"`{self.prefix + namespace.lower()}`.`{table.lower()}`")
 
     def load_id_of(self, spark: SparkSession, target_table: str) -> str | None:
         rows = spark.sql(f"SHOW TBLPROPERTIES {self.identifier(target_table)}").collect()
@@ -141,6 +141,92 @@ def replace_table(spark: SparkSession, catalog: Catalog, df: DataFrame, target_t
         remove_own_folder(spark, old_location)
 
 
+def rename_into_place(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a finished folder to its final location, creating parent folders;
+    without a source folder (no rows were written) an empty folder is made."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    src, fs = hadoop_path(spark, source)
+    dst = jvm_path(destination)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(src):
+        if not fs.rename(src, dst):
+            raise OSError(f"could not move {source} to {destination}")
+    else:
+        fs.mkdirs(dst)
+
+
+def register_table(spark: SparkSession, catalog: Catalog, target_table: str, location: str,
+                   columns: list[tuple[str, str]], load_id: str) -> None:
+    """Create the catalog entry of a table whose files already sit at ``location``."""
+    namespace = catalog.namespace(target_table)
+    catalog.ensure_namespace(spark, namespace, location.rsplit("/", 1)[0])
+    ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
+    spark.sql(
+        f"CREATE TABLE {catalog.identifier(target_table)} ({ddl}) USING {catalog.fmt} "
+        f"LOCATION '{location}' TBLPROPERTIES ('{LOAD_ID_PROPERTY}' = '{load_id}')"
+    )
+
+
+def publish_many(spark: SparkSession, catalog: Catalog, staged: DataFrame, manifest: list[dict],
+                 incoming: str, replace: bool = False) -> dict[str, str | None]:
+    """Publish many tables from staged text rows with few Spark jobs.
+
+    ``staged`` holds ``load_id`` (a partition column) and ``fields``; each
+    manifest entry names a ``load_id``, ``target_table``, ``target_path``
+    and its ``columns`` as (name, type) pairs.  Tables of equal schema are
+    typed and written by one job, partitioned by load id, under
+    ``incoming``; each finished partition folder is then moved to its
+    table's location and the table is registered, which costs no Spark job.
+    With ``replace`` an existing table is repointed to the new folder.
+    Returns an error text, or None, per load id.
+    """
+    errors: dict[str, str | None] = {}
+    todo = []
+    for entry in manifest:
+        exists = catalog.exists(spark, entry["target_table"])
+        if exists and not replace:
+            same = catalog.load_id_of(spark, entry["target_table"]) == entry["load_id"]
+            errors[entry["load_id"]] = None if same else "target_exists"
+        else:
+            todo.append(entry)
+    groups: dict[tuple, list[dict]] = {}
+    for entry in todo:
+        groups.setdefault(tuple(entry["columns"]), []).append(entry)
+
+    def write(group_no: int, columns: tuple, entries: list[dict]):
+        def run():
+            ids = [e["load_id"] for e in entries]
+            rows = staged.filter(F.col("load_id").isin(ids))
+            rows.select("load_id", *typed_columns(list(columns))).write.partitionBy("load_id").mode(
+                "errorifexists").format(catalog.fmt).save(f"{incoming}/{group_no}")
+        return run
+
+    run_parallel([write(i, cols, entries) for i, (cols, entries) in enumerate(groups.items())])
+    for group_no, (columns, entries) in enumerate(groups.items()):
+        for e in entries:
+            try:
+                suffix = f"/{e['load_id']}" if replace else ""
+                location = catalog.location(e["target_path"] + suffix)
+                rename_into_place(spark, f"{incoming}/{group_no}/load_id={e['load_id']}", location)
+                catalog.created.add(location)
+                if replace and catalog.exists(spark, e["target_table"]):
+                    ident = catalog.identifier(e["target_table"])
+                    old = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").filter("col_name = 'Location'").first()["data_type"]
+                    spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
+                    spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ('{LOAD_ID_PROPERTY}' = '{e['load_id']}')")
+                    spark.catalog.refreshTable(ident)
+                    owned = {loc.rstrip("/") for loc in catalog.created}
+                    if old.rstrip("/") in owned or old.rstrip("/").replace("file:", "", 1) in owned:
+                        remove_own_folder(spark, old)
+                else:
+                    register_table(spark, catalog, e["target_table"], location, list(columns), e["load_id"])
+                errors[e["load_id"]] = None
+            except Exception as exc:
+                errors[e["load_id"]] = "publish_failed:" + str(exc).splitlines()[0][:200]
+    remove_own_folder(spark, incoming)
+    return errors
+
+
 def run_parallel(tasks, threads: int = PUBLISH_THREADS) -> list:
     """Run independent Spark writes concurrently; results keep the task order."""
     with ThreadPoolExecutor(max_workers=threads) as pool:

@@ -182,7 +182,7 @@ def ingest_on_demand(spark: SparkSession, tables_dir: str, object_key: str | Non
     if info["malformed_reason"] is not None:
         raise ValueError(f"object {object_key!r} is malformed: {info['malformed_reason']}")
     columns = [(c["final_name"], c["data_type"]) for c in info["columns"]]
-    rows = sources.select(F.explode("rows").alias("fields"))
+    rows = ingest.source_parts(spark, f"{work}/sources").select(F.explode("rows").alias("fields"))
     pub.create_table(spark, catalog, pub.typed_frame(rows, columns), target_table, target_path, version_id)
     published = spark.table(catalog.identifier(target_table))
     counts = published.select(*[F.count(F.col(f"`{name}`")).alias(f"c{i}") for i, (name, _) in enumerate(columns)]).first()

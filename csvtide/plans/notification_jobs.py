@@ -172,3 +172,47 @@ def delete_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def notifications_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct message body, batch form."""
     return reports.notifications_dedup(tables.notifications(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views) for the queries above that SQL can state.
+
+HOT_KEYS_TOPK_SQL = """
+WITH c AS (SELECT routing_key, count(*) AS deliveries FROM notifications GROUP BY routing_key),
+     t AS (SELECT count(*) AS total FROM notifications),
+     r AS (SELECT CAST(row_number() OVER (ORDER BY deliveries DESC, routing_key ASC) AS INTEGER) AS rank,
+                  routing_key, deliveries, deliveries / total AS share
+           FROM c, t)
+SELECT rank, routing_key, deliveries, share FROM r WHERE rank <= 10
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH n AS (SELECT delivery_id, CAST(received_at AS DATE) AS day, redelivered,
+                  min(delivery_id) OVER (PARTITION BY body) AS first_id
+           FROM notifications)
+SELECT day, count(*) AS deliveries,
+       count(*) FILTER (WHERE redelivered) AS flagged,
+       count(*) FILTER (WHERE delivery_id > first_id) AS extra_copies
+FROM n GROUP BY day
+"""
+
+EVENTS_DECODE_SQL = """
+WITH j AS (SELECT delivery_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
+           FROM notifications),
+     f AS (SELECT delivery_id, ok,
+                  CASE WHEN ok AND json_type(body, '$.Records') = 'ARRAY'
+                       THEN json_array_length(body, '$.Records') END AS n,
+                  CASE WHEN ok THEN json_extract_string(body, '$.Records[0].userIdentity.principalId') END AS "user",
+                  CASE WHEN ok THEN json_extract_string(body, '$.Records[0].s3.bucket.name') END AS bucket,
+                  CASE WHEN ok THEN json_extract_string(body, '$.Records[0].s3.object.eTag') END AS etag,
+                  CASE WHEN ok THEN replace(json_extract_string(body, '$.Records[0].s3.object.key'), '%2F', '/')
+                       END AS src_file_path,
+                  CASE WHEN ok THEN json_extract_string(body, '$.Key') END AS full_file_path
+           FROM j)
+SELECT delivery_id, "user", bucket, etag, src_file_path, full_file_path,
+       CASE WHEN NOT ok THEN 'bad_json'
+            WHEN n IS NULL OR n = 0 THEN 'no_records'
+            WHEN "user" IS NULL OR bucket IS NULL OR etag IS NULL OR src_file_path IS NULL
+                 OR full_file_path IS NULL THEN 'missing_field'
+            WHEN NOT suffix(src_file_path, '.csv') THEN 'not_csv' END AS reject_reason
+FROM f
+"""

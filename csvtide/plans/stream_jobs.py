@@ -135,3 +135,22 @@ def upload_counts_hourly_stream(spark: SparkSession, tables_dir: str) -> DataFra
         )
         query.awaitTermination()
     return spark.read.parquet(sj.latest_version(spark, f"{work}/table"))
+
+
+# Reference SQL (DuckDB, tables as views) for the queries above that SQL can state.
+
+NOTIFICATIONS_DEDUP_SQL = """
+SELECT min(delivery_id) AS first_delivery, count(*) AS copies, min(received_at) AS first_received
+FROM notifications GROUP BY body
+"""
+
+INVENTORY_MERGE_UPSERT_SQL = """
+WITH d AS (SELECT DISTINCT ON (listed_at, version_id) * FROM store_listing),
+     f AS (SELECT max(listed_at) AS final FROM store_listing),
+     r AS (SELECT *, row_number() OVER (PARTITION BY version_id ORDER BY listed_at DESC) AS rn,
+                  min(listed_at) OVER (PARTITION BY version_id) AS first_seen,
+                  max(listed_at) OVER (PARTITION BY version_id) AS last_seen
+           FROM d)
+SELECT version_id, bucket, object_key, etag, size, first_seen, last_seen, last_seen = f.final AS present
+FROM r, f WHERE rn = 1
+"""

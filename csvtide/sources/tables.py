@@ -57,31 +57,55 @@ def register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, REGISTER)
 
 
-def objects_from_files(spark: SparkSession, folder: str, bucket: str, glob: str = "*") -> DataFrame:
-    """Expose a folder of uploaded files as an object table.
-
-    Each file becomes one row shaped like ``store_objects``: the key is the
-    path below ``folder``, the eTag the MD5 of the content, the version the
-    SHA-1 of path and modification time.  Bodies are decoded as UTF-8.
+def objects_from_files(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
+    """Expose a folder of uploaded files as an object table shaped like ``store_objects``.
+
+    The key of a file is its path below ``folder``.  A folder whose name
+    ends in ``.csv`` and holds ``part-*`` files (as Spark writes a CSV) is
+    one object made of those parts: every part is one row with the shared
+    key, version and eTag and its own ``part`` name, so a large object is
+    read and parsed part by part.  A single file's eTag is the MD5 of its
+    content; a multi-part object's is the MD5 of its part MD5s followed by
+    ``-{parts}``, as object stores tag multipart uploads.  Files starting
+    with ``_`` or ``.`` are skipped.
     """
     root = folder.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    local_root = root.split(":", 1)[-1] if root.startswith("file:") else root
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape_regex(local_root.rstrip("/")) + "/", "")
+    name = F.substring_index(rel, "/", -1)
+    parent = F.regexp_extract(rel, r"^(.*)/[^/]*$", 1)
+    is_part = F.lower(parent).endswith(".csv") & name.startswith("part-")
+    staged = files.select(
+        F.when(is_part, parent).otherwise(rel).alias("object_key"),
+        F.when(is_part, name).otherwise(F.lit("")).alias("part"),
+        F.md5(F.col("content")).alias("part_md5"),
+        F.col("length"),
+        F.col("modificationTime").cast(T.TimestampNTZType()).alias("modified"),
+        F.decode(F.col("content"), "UTF-8").alias("body"),
+    )
+    per_object = staged.groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("parts"),
+        F.sort_array(F.collect_list(F.struct("part", "part_md5"))).alias("md5s"),
+        F.sum("length").alias("size"),
+        F.max("modified").alias("last_modified"),
     )
-    key = F.regexp_replace(F.col("path"), r"^.*?" + _escape_regex(root.split(":", 1)[-1]) + "/", "")
-    return files.select(
-        F.sha1(F.concat_ws("|", F.col("path"), F.col("modificationTime").cast("string"))).alias("version_id"),
+    multipart_etag = F.concat(
+        F.md5(F.array_join(F.transform("md5s", lambda m: m["part_md5"]), "")), F.lit("-"), F.col("parts").cast("string")
+    )
+    meta = per_object.select(
+        "object_key", "size", "last_modified",
+        F.when(F.col("parts") == 1, F.col("md5s")[0]["part_md5"]).otherwise(multipart_etag).alias("etag"),
+        F.explode(F.transform("md5s", lambda m: m["part"])).alias("part"),
+    )
+    # One meta row per part: the join key is unique, so parts spread evenly.
+    return staged.join(meta, ["object_key", "part"]).select(
+        F.sha1(F.concat_ws("|", F.lit(bucket), "object_key", F.col("last_modified").cast("string"))).alias("version_id"),
         F.lit(bucket).alias("bucket"),
-        key.alias("object_key"),
-        F.md5(F.col("content")).alias("etag"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").cast(T.TimestampNTZType()).alias("last_modified"),
+        "object_key", "etag", "size", "last_modified",
         F.lit(None).cast("string").alias("content_type"),
         F.lit(None).cast("string").alias("uploaded_by"),
-        F.decode(F.col("content"), "UTF-8").alias("body"),
+        "body", "part",
     )
 
 
