@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from csvtide.functions import csvtext as ct
 from csvtide.functions import names as nm
 from csvtide.functions import typerules as tr
+from csvtide.operators.frames import materialize
 
 OBJECT_COLUMNS = ["version_id", "bucket", "object_key", "etag", "size", "last_modified"]
 
@@ -32,18 +33,6 @@ def csv_objects(objects: DataFrame, exact_case: bool = False) -> DataFrame:
     return objects.filter(key.endswith(".csv") if exact_case else F.lower(key).endswith(".csv"))
 
 
-def materialize(df: DataFrame, **columns) -> DataFrame:
-    """Add per-row values computed exactly once.
-
-    The optimizer may inline a projected expression into every place that
-    uses it, including the body of a higher-order function, where it would
-    then run once per array element; for a regular expression over a whole
-    file that turns a linear scan quadratic.  Producing the values through a
-    one-row generator makes them plain attributes downstream.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))))
-
-
 def parse_objects(objects: DataFrame) -> DataFrame:
     """One row per object: dialect, header tokens, data-record tokens and malformation.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from csvtide.functions import events as ev
+from csvtide.operators.frames import materialize
 
 PARSED = "_parsed"
 JSON_OK = "_json_ok"
@@ -25,10 +26,12 @@ def decode(notifications: DataFrame) -> DataFrame:
     src_file_path, full_file_path, event_name, event_time, size, sequencer``
     and ``reject_reason`` (``bad_json``, ``no_records``, ``missing_field``,
     ``not_csv`` in that order, else null).  The parsed body stays available
-    as ``_parsed`` for operators that need the other records.
+    as ``_parsed`` for operators that need the other records.  The body is
+    parsed once per row, after any repartitioning, and filters on the
+    decoded fields are evaluated above the parse.
     """
-    parsed = notifications.withColumn(PARSED, ev.parse_body(F.col("body")))
-    parsed = parsed.withColumn(JSON_OK, ev.is_json_object(F.col("body"), F.col(PARSED)))
+    parsed = materialize(notifications, **{PARSED: ev.parse_body(F.col("body"))})
+    parsed = materialize(parsed, **{JSON_OK: ev.is_json_object(F.col("body"), F.col(PARSED))})
     fields = ev.first_record_fields(F.col(PARSED))
     reason = ev.decode_reason(F.col(JSON_OK), F.col(PARSED), fields)
     # Invalid JSON may still yield a partial parse; its fields must not leak out.

@@ -202,8 +202,9 @@ def publish_many(spark: SparkSession, catalog: Catalog, staged: DataFrame, manif
         return run
 
     run_parallel([write(i, cols, entries) for i, (cols, entries) in enumerate(groups.items())])
-    for group_no, (columns, entries) in enumerate(groups.items()):
-        for e in entries:
+
+    def place(group_no: int, columns: tuple, e: dict):
+        def run():
             try:
                 suffix = f"/{e['load_id']}" if replace else ""
                 location = catalog.location(e["target_path"] + suffix)
@@ -220,9 +221,15 @@ def publish_many(spark: SparkSession, catalog: Catalog, staged: DataFrame, manif
                         remove_own_folder(spark, old)
                 else:
                     register_table(spark, catalog, e["target_table"], location, list(columns), e["load_id"])
-                errors[e["load_id"]] = None
+                return None
             except Exception as exc:
-                errors[e["load_id"]] = "publish_failed:" + str(exc).splitlines()[0][:200]
+                return "publish_failed:" + str(exc).splitlines()[0][:200]
+        return run
+
+    placements = [(e, place(group_no, columns, e)) for group_no, (columns, entries) in enumerate(groups.items())
+                  for e in entries]
+    for (e, _), err in zip(placements, run_parallel([task for _, task in placements])):
+        errors[e["load_id"]] = err
     remove_own_folder(spark, incoming)
     return errors
 

@@ -42,18 +42,20 @@ def ensure_register(spark, register_table: str, location: str | None = None) ->
     spark.sql(f"CREATE TABLE IF NOT EXISTS {register_table} (etag STRING) USING parquet{where}")
 
 
-def append_new_etags(spark, decoded: DataFrame, register_table: str) -> int:
-    """Append the batch's new eTags to the register; return how many were added.
+def append_new_etags(spark, decoded: DataFrame, register_table: str, count: bool = False) -> int | None:
+    """Append the batch's new eTags to the register; with ``count``, return how many were added.
 
     The anti join reads the register's current files when the write is
     planned, so the eTags appended by this write are never read back by it.
     With a single writer per register, running the same batch twice adds
-    nothing the second time.
+    nothing the second time.  Counting reads only Parquet footers.
     """
-    before = spark.table(register_table).count()
+    before = spark.table(register_table).count() if count else None
     new_etags(decoded, spark.table(register_table)).write.insertInto(register_table)
     spark.catalog.refreshTable(register_table)
-    return spark.table(register_table).count() - before
+    if count:
+        return spark.table(register_table).count() - before
+    return None
 
 
 def duplicates_audit(register: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from csvtide.functions import names as nm
 from csvtide.operators import csvfiles as cf
 from csvtide.operators import publish as pub
 from csvtide.plans import ingest
-from csvtide.plans.csv_jobs import spread
 from csvtide.session import new_work_dir, run_tag
 from csvtide.sources import tables
 from csvtide.streaming.ingest import IngestStream
@@ -31,7 +30,8 @@ def run_ingest_stream(spark: SparkSession, tables_dir: str, folder_version: bool
     """Run the ingestion stream over all notifications, then once more on the same
     checkpoint to show that a restart adds nothing."""
     catalog, work = fresh_catalog(spark, "stream-ingest")
-    stream = IngestStream(spark, catalog, tables.store_objects(spark, tables_dir), work, folder_version=folder_version)
+    objects = tables.store_objects(spark, tables_dir)
+    stream = IngestStream(spark, catalog, objects, work, folder_version=folder_version)
     stream.run(notification_stream(spark, tables_dir))
     stream.run(notification_stream(spark, tables_dir))
     return stream
@@ -66,7 +66,7 @@ def load_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_ingest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of loading every stored CSV version in upload order."""
     catalog, work = fresh_catalog(spark, "backfill")
-    outcomes = ingest.backfill(spark, catalog, spread(tables.store_objects(spark, tables_dir)), work_dir=work)
+    outcomes = ingest.backfill(spark, catalog, tables.store_objects(spark, tables_dir), work_dir=work)
     return outcomes.select(
         "version_id", "bucket", "object_key", "etag", "target_table", "status",
         F.when(F.col("status") == ingest.STATUS_PUBLISHED, F.col("row_count")).cast("bigint").alias("row_count"),
@@ -76,7 +76,7 @@ def backfill_ingest_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def published_schema_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schema of every table a backfill publishes, written as an export table."""
     work = new_work_dir(spark, "schema-export")
-    objects = spread(tables.store_objects(spark, tables_dir))
+    objects = tables.store_objects(spark, tables_dir)
     requests, sources = ingest.version_requests(spark, objects, work)
     planned = ingest.plan_outcomes(requests, ["last_modified", "version_id"], skip_any_repeat=True)
     export = ingest.published_columns(planned, sources)
@@ -87,7 +87,7 @@ def published_schema_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_table_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each target table refreshed to its most recent loadable upload."""
     catalog, work = fresh_catalog(spark, "replace")
-    return ingest.replace_latest(spark, catalog, spread(tables.store_objects(spark, tables_dir)), work_dir=work)
+    return ingest.replace_latest(spark, catalog, tables.store_objects(spark, tables_dir), work_dir=work)
 
 
 def csv_to_parquet_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,10 +95,11 @@ def csv_to_parquet_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Versions sharing a schema (column names and types) are written by one
     job, partitioned by version, so the number of jobs follows the number of
-    distinct schemas rather than the number of files.
+    distinct schemas rather than the number of files.  The parsed files are
+    kept partitioned by schema, so each of those jobs reads only its own.
     """
     work = new_work_dir(spark, "staging")
-    objects = cf.csv_objects(spread(tables.store_objects(spark, tables_dir)))
+    objects = cf.csv_objects(tables.store_objects(spark, tables_dir))
     typed = cf.with_column_types(cf.parse_objects(objects), only_readable=False)
     ok = F.col("malformed_reason").isNull()
     signature = F.sha1(F.to_json(F.transform("columns", lambda c: F.array(c["final_name"], c["data_type"]))))
@@ -107,7 +108,7 @@ def csv_to_parquet_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.transform("columns", lambda c: F.struct(c["final_name"].alias("name"), c["data_type"].alias("type"))).alias("schema"),
         F.when(ok, signature).alias("signature"),
     )
-    files.write.mode("errorifexists").parquet(f"{work}/parsed")
+    files.write.partitionBy("signature").mode("errorifexists").parquet(f"{work}/parsed")
     parsed = spark.read.parquet(f"{work}/parsed")
     schemas = parsed.filter(F.col("signature").isNotNull()).groupBy("signature").agg(F.first("schema").alias("schema")).collect()
     root = f"{work}/staged"
@@ -124,9 +125,10 @@ def csv_to_parquet_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     pub.run_parallel([write(r) for r in schemas])
     staged = F.col("signature").isNotNull()
     path = F.concat(F.lit(root + "/"), F.col("signature"), F.lit("/version_id="), F.col("version_id"))
+    unstaged = F.concat(F.lit(root + "/failed/version_id="), F.col("version_id"))
     return parsed.select(
         "version_id",
-        F.when(staged, path).alias("staging_path"),
+        F.when(staged, path).otherwise(unstaged).alias("staging_path"),
         F.when(staged, F.lit("staged")).otherwise(F.lit("failed")).alias("status"),
         F.when(staged, F.size("rows")).cast("bigint").alias("row_count"),
     )
@@ -138,7 +140,7 @@ def current_files(spark: SparkSession, tables_dir: str, exact_case: bool = False
     Files are parsed where they are read; only these small per-file columns
     reach the aggregate that picks each key's current version.
     """
-    parsed = cf.with_column_names(cf.parse_objects(cf.csv_objects(spread(tables.store_objects(spark, tables_dir)),
+    parsed = cf.with_column_names(cf.parse_objects(cf.csv_objects(tables.store_objects(spark, tables_dir),
                                                                   exact_case=exact_case)))
     small = parsed.select(
         "bucket", "object_key", "version_id", "last_modified", "column_names",
@@ -182,7 +184,7 @@ def ingest_on_demand(spark: SparkSession, tables_dir: str, object_key: str | Non
     if info["malformed_reason"] is not None:
         raise ValueError(f"object {object_key!r} is malformed: {info['malformed_reason']}")
     columns = [(c["final_name"], c["data_type"]) for c in info["columns"]]
-    rows = ingest.source_parts(spark, f"{work}/sources").select(F.explode("rows").alias("fields"))
+    rows = ingest.source_rows(objects, source.select(F.col("version_id").alias("source_version_id"))).select("fields")
     pub.create_table(spark, catalog, pub.typed_frame(rows, columns), target_table, target_path, version_id)
     published = spark.table(catalog.identifier(target_table))
     counts = published.select(*[F.count(F.col(f"`{name}`")).alias(f"c{i}") for i, (name, _) in enumerate(columns)]).first()

@@ -196,17 +196,15 @@ FROM n GROUP BY day
 """
 
 EVENTS_DECODE_SQL = """
-WITH j AS (SELECT delivery_id, body, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
-           FROM notifications),
+WITH v AS (SELECT delivery_id, CASE WHEN json_valid(body) THEN body END AS jb FROM notifications),
+     j AS (SELECT delivery_id, jb, coalesce(json_type(jb) = 'OBJECT', false) AS ok FROM v),
      f AS (SELECT delivery_id, ok,
-                  CASE WHEN ok AND json_type(body, '$.Records') = 'ARRAY'
-                       THEN json_array_length(body, '$.Records') END AS n,
-                  CASE WHEN ok THEN json_extract_string(body, '$.Records[0].userIdentity.principalId') END AS "user",
-                  CASE WHEN ok THEN json_extract_string(body, '$.Records[0].s3.bucket.name') END AS bucket,
-                  CASE WHEN ok THEN json_extract_string(body, '$.Records[0].s3.object.eTag') END AS etag,
-                  CASE WHEN ok THEN replace(json_extract_string(body, '$.Records[0].s3.object.key'), '%2F', '/')
-                       END AS src_file_path,
-                  CASE WHEN ok THEN json_extract_string(body, '$.Key') END AS full_file_path
+                  CASE WHEN json_type(jb, '$.Records') = 'ARRAY' THEN json_array_length(jb, '$.Records') END AS n,
+                  json_extract_string(jb, '$.Records[0].userIdentity.principalId') AS "user",
+                  json_extract_string(jb, '$.Records[0].s3.bucket.name') AS bucket,
+                  json_extract_string(jb, '$.Records[0].s3.object.eTag') AS etag,
+                  replace(json_extract_string(jb, '$.Records[0].s3.object.key'), '%2F', '/') AS src_file_path,
+                  json_extract_string(jb, '$.Key') AS full_file_path
            FROM j)
 SELECT delivery_id, "user", bucket, etag, src_file_path, full_file_path,
        CASE WHEN NOT ok THEN 'bad_json'

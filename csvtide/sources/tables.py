@@ -36,9 +36,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than that.
+
+    A small table stored as one row group is read by a single task, which
+    would leave parsing and decoding on one core.  Large inputs already
+    arrive in many splits and are left alone, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``{tables_dir}/{name}.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one Parquet table ``{tables_dir}/{name}.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def notifications(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,3 @@
-import math
 import os
 import tempfile
 
@@ -31,23 +30,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return f"{data_root}/sf0.01"
-
-
-def normalize(value):
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, list):
-        return tuple(normalize(v) for v in value)
-    return value
-
-
-def rows_of(df, columns=None):
-    """Rows of a Spark DataFrame as a sorted list of tuples, floats rounded."""
-    cols = columns or df.columns
-    out = [tuple(normalize(r[c]) for c in cols) for r in df.select(*cols).collect()]
-    return sorted(out, key=repr)
-
-
-def expected_rows(rows, columns):
-    out = [tuple(normalize(r[c]) for c in columns) for r in rows]
-    return sorted(out, key=repr)

@@ -1,7 +1,7 @@
 import pytest
 
 import reference_model as ref
-from conftest import expected_rows, rows_of
+from helpers import expected_rows, rows_of
 from csvtide.plans import notification_jobs as nj
 from csvtide.plans import store_jobs as sj
 
