@@ -156,3 +156,23 @@ def published_type(data_type: T.DataType) -> str:
     """Publishable type of a Spark type: integers, doubles, boolean, date,
     zone-free timestamp, or text for everything else."""
     return PUBLISHED.get(data_type.simpleString(), "string")
+
+
+def conformed(df):
+    """``df`` with every column converted to its publishable type.
+
+    Integers, doubles, booleans, dates and timestamps keep their values
+    (zone-aware timestamps become zone-free UTC values when the session
+    time zone is UTC); every other type, decimals included, becomes its text
+    form, so no value is lost.
+    """
+    out = []
+    for field in df.schema.fields:
+        target = published_type(field.dataType)
+        col = F.col(f"`{field.name}`")
+        if target == "string" and not isinstance(field.dataType, T.StringType):
+            expr = F.to_json(col) if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)) else col.cast("string")
+        else:
+            expr = col.cast(target)
+        out.append(expr.alias(field.name))
+    return df.select(*out)

@@ -135,3 +135,16 @@ def test_malformed_shapes(spark):
                                "last_modified timestamp_ntz, body string")
     got = {r["version_id"]: (r["reason"], r["record_no"]) for r in cf.malformed(cf.parse_objects(df)).collect()}
     assert got == {"r": ("field_count", 2), "q": ("unclosed_quote", 1), "e": ("empty", None)}
+
+
+def test_conformed_types(spark):
+    df = spark.sql(
+        "SELECT CAST(1 AS TINYINT) a, CAST(2 AS INT) b, CAST(3 AS BIGINT) c, CAST(1.5 AS FLOAT) d, true e, "
+        "DATE'2024-01-02' f, TIMESTAMP_NTZ'2024-01-02 03:04:05' g, CAST(12.34 AS DECIMAL(10,2)) h, array(1, 2) i"
+    )
+    from csvtide.functions import typerules as tr
+    out = tr.conformed(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == [
+        "int", "int", "bigint", "double", "boolean", "date", "timestamp_ntz", "string", "string"]
+    row = out.first()
+    assert row["h"] == "12.34" and row["i"] == "[1,2]" and row["d"] == 1.5
