@@ -48,11 +48,6 @@ def header_line(text: Column) -> Column:
     return F.regexp_extract(text, _HEADER, 1)
 
 
-def count_outside_quotes(line: Column, ch: str) -> Column:
-    bare = F.regexp_replace(line, _QUOTED, "")
-    return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
-
-
 def count_in(bare: Column, ch: str) -> Column:
     return F.length(bare) - F.length(F.replace(bare, F.lit(ch), F.lit("")))
 
@@ -76,11 +71,6 @@ def line_ending(text: Column) -> Column:
     ).otherwise(F.lit("LF"))
 
 
-def split_records(text: Column) -> Column:
-    """Raw record texts (line breaks removed, quotes kept); a final line break is optional."""
-    return drop_final_empty(F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(RECORD_PATTERN), 1))
-
-
 def drop_final_empty(raw: Column) -> Column:
     """Drop the empty record that follows a final line break."""
     n = F.size(raw)

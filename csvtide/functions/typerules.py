@@ -77,37 +77,6 @@ def meets(type_name: Column, v: Column) -> Column:
     )
 
 
-def inference_aggregates(v: Column) -> list[Column]:
-    """Partial-aggregatable counters over a column's values; see :func:`inferred_type`."""
-    present = v.isNotNull()
-    return [
-        F.count(v).alias("_n"),
-        F.count(F.when(present & ~is_boolean(v), 1)).alias("_not_bool"),
-        F.count(F.when(present & ~is_bigint(v), 1)).alias("_not_int"),
-        F.count(F.when(present & ~is_number(v), 1)).alias("_not_num"),
-        F.count(F.when(present & has_fraction_or_exponent(v), 1)).alias("_frac"),
-        F.count(F.when(present & ~is_date(v), 1)).alias("_not_date"),
-        F.count(F.when(present & ~is_timestamp(v), 1)).alias("_not_ts"),
-    ]
-
-
-def inferred_type() -> Column:
-    """Type name from the counters of :func:`inference_aggregates`."""
-    c = F.col
-    return (
-        F.when(c("_n") == 0, F.lit("string"))
-        .when(c("_not_bool") == 0, F.lit("boolean"))
-        .when(c("_not_int") == 0, F.lit("bigint"))
-        .when((c("_not_num") == 0) & (c("_frac") > 0), F.lit("double"))
-        .when(c("_not_date") == 0, F.lit("date"))
-        .when(c("_not_ts") == 0, F.lit("timestamp_ntz"))
-        .otherwise(F.lit("string"))
-    )
-
-
-INFERENCE_COUNTERS = ["_n", "_not_bool", "_not_int", "_not_num", "_frac", "_not_date", "_not_ts"]
-
-
 def typed_value(type_name: str, v: Column) -> Column:
     """Cast text to a known type; the rules guarantee the cast succeeds."""
     if type_name == "boolean":

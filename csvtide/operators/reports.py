@@ -236,3 +236,35 @@ def latest_notified_per_key(notifications: DataFrame) -> DataFrame:
     ).select(
         "bucket", "object_key", "b.etag", F.col("b.event_time").alias("event_time"), "b.size", "b.delivery_id", "notices"
     )
+
+
+def register_growth_daily(notifications: DataFrame, register: DataFrame) -> DataFrame:
+    """Per UTC day of event time: eTags first seen that day that the register lacks,
+    and the register size at the end of the day.
+
+    Each contributed eTag is reduced to its first sighting (a partial
+    aggregate), then anti-joined with the register; the running size is a
+    window over the few day rows.
+    """
+    decoded = ev_ops.admitted(ev_ops.decode(notifications)).filter(
+        F.col("etag").isNotNull() & (F.length("etag") <= 50) & F.col("event_time").isNotNull())
+    first_seen = decoded.groupBy("etag").agg(F.min("event_time").alias("first_seen"))
+    fresh = first_seen.join(register.select("etag").distinct(), "etag", "left_anti")
+    daily = fresh.groupBy(F.to_date("first_seen").alias("day")).agg(F.count(F.lit(1)).alias("new_etags"))
+    base = register.select(F.count(F.lit(1))).scalar()
+    running = F.sum("new_etags").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return daily.select("day", "new_etags", (running + base).alias("register_size"))
+
+
+def uploader_rejections(notifications: DataFrame) -> DataFrame:
+    """Per uploader and reason: rejected deliveries and their share of the uploader's deliveries.
+
+    Only deliveries whose uploader can be read are counted; admitted ones
+    contribute to the total but produce no row.
+    """
+    checked = routing.routed_and_validated(notifications).filter(F.col("user").isNotNull())
+    totals = checked.groupBy("user").agg(F.count(F.lit(1)).alias("deliveries"))
+    rejected = checked.filter(~F.col("admitted")).groupBy("user", F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejected"))
+    return rejected.join(totals, "user").select(
+        "user", "reason", "rejected", "deliveries", (F.col("rejected") / F.col("deliveries")).alias("share"))

@@ -214,3 +214,13 @@ SELECT delivery_id, "user", bucket, etag, src_file_path, full_file_path,
             WHEN NOT suffix(src_file_path, '.csv') THEN 'not_csv' END AS reject_reason
 FROM f
 """
+
+
+def register_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New eTags the register gains per day of uploads, with its running size."""
+    return reports.register_growth_daily(tables.notifications(spark, tables_dir), tables.register(spark, tables_dir))
+
+
+def uploader_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected deliveries per uploader and reason, with their share of the uploader's deliveries."""
+    return reports.uploader_rejections(tables.notifications(spark, tables_dir))

@@ -307,3 +307,35 @@ def latest_per_key(notifications):
         out.append({"bucket": b, "object_key": k, "etag": best["etag"], "event_time": best["event_time"],
                     "size": best["size"], "delivery_id": best["delivery_id"], "notices": len(ups)})
     return out
+
+
+def register_growth_daily(notifications, register):
+    first = {}
+    for r in notifications:
+        d = decode(r)
+        if d["reject_reason"] is None and d["etag"] is not None and len(d["etag"]) <= 50 and d["event_time"]:
+            first[d["etag"]] = min(first.get(d["etag"], d["event_time"]), d["event_time"])
+    known = set(register)
+    days = defaultdict(int)
+    for etag, t in first.items():
+        if etag not in known:
+            days[t.date()] += 1
+    out, size = [], len(register)
+    for day in sorted(days):
+        size += days[day]
+        out.append({"day": day, "new_etags": days[day], "register_size": size})
+    return out
+
+
+def uploader_rejections(notifications):
+    totals, rejected = defaultdict(int), defaultdict(int)
+    for r in notifications:
+        d = decode(r)
+        if d["user"] is None:
+            continue
+        totals[d["user"]] += 1
+        reason, _ = validate(d)
+        if reason:
+            rejected[(d["user"], reason)] += 1
+    return [{"user": u, "reason": reason, "rejected": n, "deliveries": totals[u], "share": n / totals[u]}
+            for (u, reason), n in rejected.items()]

@@ -124,3 +124,15 @@ def test_distinct_etags_within_bounds(spark, sf001, notifications):
     for k, v in exact.items():
         n = len(v)
         assert got[k] == n if n < 100 else abs(got[k] - n) <= 0.05 * n
+
+
+def test_register_growth_daily(spark, sf001, notifications):
+    register = [r["etag"] for r in spark.read.parquet(f"{sf001}/register.parquet").collect()]
+    cols = ["day", "new_etags", "register_size"]
+    assert rows_of(nj.register_growth_daily(spark, sf001), cols) == expected_rows(
+        ref.register_growth_daily(notifications, register), cols)
+
+
+def test_uploader_rejections(spark, sf001, notifications):
+    cols = ["user", "reason", "rejected", "deliveries", "share"]
+    assert rows_of(nj.uploader_rejections(spark, sf001), cols) == expected_rows(ref.uploader_rejections(notifications), cols)
