@@ -195,26 +195,128 @@ SELECT day, count(*) AS deliveries,
 FROM n GROUP BY day
 """
 
-EVENTS_DECODE_SQL = """
-WITH v AS (SELECT delivery_id, CASE WHEN json_valid(body) THEN body END AS jb FROM notifications),
-     j AS (SELECT delivery_id, jb, coalesce(json_type(jb) = 'OBJECT', false) AS ok FROM v),
-     f AS (SELECT delivery_id, ok,
-                  CASE WHEN json_type(jb, '$.Records') = 'ARRAY' THEN json_array_length(jb, '$.Records') END AS n,
-                  json_extract_string(jb, '$.Records[0].userIdentity.principalId') AS "user",
-                  json_extract_string(jb, '$.Records[0].s3.bucket.name') AS bucket,
-                  json_extract_string(jb, '$.Records[0].s3.object.eTag') AS etag,
-                  replace(json_extract_string(jb, '$.Records[0].s3.object.key'), '%2F', '/') AS src_file_path,
-                  json_extract_string(jb, '$.Key') AS full_file_path
-           FROM j)
-SELECT delivery_id, "user", bucket, etag, src_file_path, full_file_path,
-       CASE WHEN NOT ok THEN 'bad_json'
-            WHEN n IS NULL OR n = 0 THEN 'no_records'
-            WHEN "user" IS NULL OR bucket IS NULL OR etag IS NULL OR src_file_path IS NULL
-                 OR full_file_path IS NULL THEN 'missing_field'
-            WHEN NOT suffix(src_file_path, '.csv') THEN 'not_csv' END AS reject_reason
-FROM f
+# Reference statements in DuckDB's dialect over the same tables, each stating
+# what its job returns.  They share one decoding of the first record.
+DECODED_CTES = r"""
+v AS (SELECT delivery_id, received_at, body, CASE WHEN json_valid(body) THEN body END AS jb FROM notifications),
+f AS (SELECT delivery_id, received_at, body, coalesce(json_type(jb) = 'OBJECT', false) AS ok,
+             CASE WHEN json_type(jb, '$.Records') = 'ARRAY' THEN json_array_length(jb, '$.Records') END AS n,
+             json_extract_string(jb, '$.Records[0].userIdentity.principalId') AS "user",
+             json_extract_string(jb, '$.Records[0].s3.bucket.name') AS bucket,
+             json_extract_string(jb, '$.Records[0].s3.object.eTag') AS etag,
+             replace(json_extract_string(jb, '$.Records[0].s3.object.key'), '%2F', '/') AS src_file_path,
+             json_extract_string(jb, '$.Key') AS full_file_path,
+             TRY_CAST(json_extract_string(jb, '$.Records[0].eventTime') AS TIMESTAMP) AS event_time,
+             TRY_CAST(json_extract(jb, '$.Records[0].s3.object.size') AS BIGINT) AS size
+      FROM v),
+d AS (SELECT *, CASE WHEN NOT ok THEN 'bad_json'
+                     WHEN n IS NULL OR n = 0 THEN 'no_records'
+                     WHEN "user" IS NULL OR bucket IS NULL OR etag IS NULL OR src_file_path IS NULL
+                          OR full_file_path IS NULL THEN 'missing_field'
+                     WHEN NOT suffix(src_file_path, '.csv') THEN 'not_csv' END AS reject_reason
+      FROM f),
+a AS (SELECT *, replace(src_file_path, '.csv', '') AS file_name,
+             split_part(src_file_path, '/', 1) AS dir_name,
+             CASE WHEN strpos(full_file_path, '/') = 0 THEN '' ELSE regexp_replace(full_file_path, '/[^/]*$', '') END
+               AS head_path,
+             split_part(regexp_extract(full_file_path, '[^/]*$'), '.', 1) AS filename
+      FROM d WHERE reject_reason IS NULL),
+r AS (SELECT *, CASE WHEN dir_name = '' THEN 'none' ELSE lower(dir_name) END AS dataset, filename AS table_name,
+             (CASE WHEN dir_name = '' THEN 'none' ELSE lower(dir_name) END) || '.' || filename || '_20' AS target_table,
+             (CASE WHEN dir_name = '' THEN 'none' ELSE lower(dir_name) END) || '/20/' || filename AS target_path
+      FROM a),
+once AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY body ORDER BY delivery_id) = 1),
+val AS (SELECT d.delivery_id, d.src_file_path, r.target_table,
+               coalesce(d.reject_reason,
+                 CASE WHEN NOT regexp_full_match(CASE WHEN strpos(d.src_file_path, '/') = 0 THEN ''
+                                                      ELSE regexp_replace(d.src_file_path, '/[^/]*$', '') END,
+                                                 '[A-Za-z0-9_-]+(/[A-Za-z0-9_-]+)*') THEN 'bad_source_path'
+                      WHEN NOT regexp_full_match(r.target_path, '[A-Za-z0-9_-]+(/[A-Za-z0-9_-]+)*') THEN 'bad_target_path'
+                      WHEN NOT regexp_full_match(r.target_table,
+                                                 '[A-Za-z]([A-Za-z0-9_]*[A-Za-z0-9])?(\.[A-Za-z]([A-Za-z0-9_]*[A-Za-z0-9])?)*')
+                        THEN 'bad_identifier' END) AS reject_reason
+        FROM d LEFT JOIN r ON d.delivery_id = r.delivery_id)
 """
 
+EVENTS_DECODE_SQL = "WITH" + DECODED_CTES + """
+SELECT delivery_id, "user", bucket, etag, src_file_path, full_file_path, reject_reason FROM d
+"""
+
+EVENTS_FILTER_CSV_SQL = "WITH" + DECODED_CTES + """
+SELECT delivery_id, reject_reason IS NULL AS admitted, reject_reason AS reason FROM d
+"""
+
+EVENTS_PATH_PARTS_SQL = "WITH" + DECODED_CTES + """
+SELECT delivery_id, file_name, dir_name, head_path, filename FROM a
+"""
+
+ROUTE_TARGETS_SQL = "WITH" + DECODED_CTES + """
+SELECT delivery_id, dataset, table_name, target_table, target_path, dataset AS namespace_path FROM r
+"""
+
+ROUTE_VALIDATE_SQL = "WITH" + DECODED_CTES + """
+SELECT delivery_id, target_table, reject_reason IS NULL AS admitted, reject_reason FROM val
+"""
+
+REJECTION_SUMMARY_SQL = "WITH" + DECODED_CTES + """
+SELECT CASE WHEN strpos(src_file_path, '/') > 0 THEN split_part(src_file_path, '/', 1) END AS folder,
+       reject_reason AS reason, count(*) AS deliveries, count(DISTINCT src_file_path) AS distinct_keys
+FROM val WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+TABLE_COLLISIONS_SQL = "WITH" + DECODED_CTES + """
+SELECT lower(r.target_table) AS target_table, count(DISTINCT (r.bucket, r.src_file_path, r.etag)) AS n_sources,
+       count(DISTINCT (r.bucket, r.src_file_path)) AS n_keys, min(r.delivery_id) AS first_delivery
+FROM r JOIN val USING (delivery_id) WHERE val.reject_reason IS NULL
+GROUP BY 1 HAVING count(DISTINCT (r.bucket, r.src_file_path, r.etag)) > 1
+"""
+
+UPLOADS_BY_PRINCIPAL_SQL = "WITH" + DECODED_CTES + """
+SELECT "user", count(*) AS uploads, sum(size) AS bytes, count(DISTINCT (bucket, src_file_path)) AS distinct_keys,
+       min(event_time) AS first_upload, max(event_time) AS last_upload
+FROM once GROUP BY "user"
+"""
+
+DATASET_DAILY_VOLUME_SQL = "WITH" + DECODED_CTES + """
+SELECT dataset, CAST(event_time AS DATE) AS day, count(*) AS uploads,
+       count(DISTINCT (bucket, src_file_path)) AS objects, count(DISTINCT etag) AS etags, sum(size) AS bytes
+FROM once GROUP BY ALL
+"""
+
+UPLOAD_COUNTS_HOURLY_SQL = "WITH" + DECODED_CTES + """
+SELECT dataset, date_trunc('hour', event_time) AS window_start, count(*) AS uploads, sum(size) AS bytes
+FROM once WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+UPLOAD_SESSIONS_SQL = "WITH" + DECODED_CTES + """,
+g AS (SELECT "user", event_time, src_file_path,
+             CASE WHEN lag(event_time) OVER w IS NULL
+                       OR event_time - lag(event_time) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+      FROM once WHERE event_time IS NOT NULL WINDOW w AS (PARTITION BY "user" ORDER BY event_time)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY "user" ORDER BY event_time
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no FROM g)
+SELECT "user", min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS uploads,
+       count(DISTINCT src_file_path) AS keys
+FROM s GROUP BY "user", session_no
+"""
+
+ARRIVAL_LAG_STATS_SQL = "WITH" + DECODED_CTES + """,
+l AS (SELECT dataset, event_time, epoch_us(received_at) - epoch_us(event_time) AS us FROM r
+      WHERE received_at IS NOT NULL AND event_time IS NOT NULL),
+m AS (SELECT dataset, event_time, (us - us % 1000) // 1000 AS lag_ms FROM l)
+SELECT dataset, CAST(event_time AS DATE) AS event_date, count(*) AS deliveries,
+       count(*) FILTER (WHERE lag_ms > 3600000) AS late, max(lag_ms) AS max_lag_ms, avg(lag_ms) AS avg_lag_ms
+FROM m GROUP BY ALL
+"""
+
+DELETE_EVENTS_REPORT_SQL = "WITH" + DECODED_CTES + """
+SELECT bucket, src_file_path AS object_key, count(*) AS deletes, max(event_time) AS last_delete
+FROM f WHERE json_valid(body)
+  AND starts_with(json_extract_string(body, '$.Records[0].eventName'), 's3:ObjectRemoved:')
+GROUP BY ALL
+"""
+
+
 
 def register_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New eTags the register gains per day of uploads, with its running size."""
