@@ -326,3 +326,45 @@ def register_growth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uploader_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected deliveries per uploader and reason, with their share of the uploader's deliveries."""
     return reports.uploader_rejections(tables.notifications(spark, tables_dir))
+
+ROUTE_TARGETS_SHARED_LAYOUT_SQL = "WITH" + DECODED_CTES + """
+SELECT delivery_id, dataset, target_table, 'working/' || target_path AS target_path, 'working' AS namespace_path
+FROM r
+"""
+
+ROUTE_FOLDER_VERSION_SQL = "WITH" + DECODED_CTES + r""",
+fv AS (SELECT delivery_id, dataset, filename,
+              array_to_string(string_split(src_file_path, '/')[2:-2], '_') AS version FROM r)
+SELECT delivery_id, version,
+       CASE WHEN version = '' THEN dataset || '.' || filename ELSE dataset || '.' || filename || '_' || version END
+         AS target_table,
+       CASE WHEN version = '' THEN dataset || '/' || filename ELSE dataset || '/' || version || '/' || filename END
+         AS target_path
+FROM fv
+"""
+
+ROUTE_STAGING_SQL = "WITH" + DECODED_CTES + r""",
+s AS (SELECT delivery_id, dataset, sha1(concat_ws(chr(0), bucket, src_file_path, etag)) AS load_id,
+             regexp_replace(regexp_extract(src_file_path, '[^/]*$'), '\.[^.]*$', '') AS stem FROM r)
+SELECT delivery_id, load_id, dataset || '_' || load_id AS staging_table,
+       'loading/ingest/' || dataset || '/' || load_id || '/' || stem || '.parquet' AS staging_path
+FROM s
+"""
+
+LATE_ARRIVALS_SQL = "WITH" + DECODED_CTES + """,
+t AS (SELECT f.delivery_id, f.event_time, n.routing_key,
+             max(f.event_time) OVER (ORDER BY f.delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS frontier
+      FROM f JOIN notifications n USING (delivery_id) WHERE f.ok AND f.event_time IS NOT NULL),
+b AS (SELECT *, epoch_us(frontier) - epoch_us(event_time) AS us FROM t)
+SELECT delivery_id, event_time, routing_key, (us - us % 1000) // 1000 AS behind_ms FROM b
+WHERE (us - us % 1000) // 1000 > 3600000
+"""
+
+LATEST_NOTIFIED_PER_KEY_SQL = "WITH" + DECODED_CTES + """,
+k AS (SELECT *, json_extract_string(body, '$.Records[0].s3.object.sequencer') AS sequencer,
+             count(*) OVER (PARTITION BY bucket, src_file_path) AS notices FROM a)
+SELECT bucket, src_file_path AS object_key, etag, event_time, size, delivery_id, notices FROM k
+QUALIFY row_number() OVER (PARTITION BY bucket, src_file_path
+                           ORDER BY event_time DESC NULLS LAST, sequencer DESC NULLS LAST, delivery_id DESC) = 1
+"""
