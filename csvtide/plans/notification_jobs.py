@@ -360,11 +360,3 @@ b AS (SELECT *, epoch_us(frontier) - epoch_us(event_time) AS us FROM t)
 SELECT delivery_id, event_time, routing_key, (us - us % 1000) // 1000 AS behind_ms FROM b
 WHERE (us - us % 1000) // 1000 > 3600000
 """
-
-LATEST_NOTIFIED_PER_KEY_SQL = "WITH" + DECODED_CTES + """,
-k AS (SELECT *, json_extract_string(body, '$.Records[0].s3.object.sequencer') AS sequencer,
-             count(*) OVER (PARTITION BY bucket, src_file_path) AS notices FROM a)
-SELECT bucket, src_file_path AS object_key, etag, event_time, size, delivery_id, notices FROM k
-QUALIFY row_number() OVER (PARTITION BY bucket, src_file_path
-                           ORDER BY event_time DESC NULLS LAST, sequencer DESC NULLS LAST, delivery_id DESC) = 1
-"""
