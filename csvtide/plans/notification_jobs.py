@@ -360,3 +360,20 @@ b AS (SELECT *, epoch_us(frontier) - epoch_us(event_time) AS us FROM t)
 SELECT delivery_id, event_time, routing_key, (us - us % 1000) // 1000 AS behind_ms FROM b
 WHERE (us - us % 1000) // 1000 > 3600000
 """
+
+EVENTS_DECODE_ALL_RECORDS_SQL = """
+WITH v AS (SELECT delivery_id, body FROM notifications
+           WHERE json_valid(body) AND json_type(body, '$.Records') = 'ARRAY'),
+e AS (SELECT delivery_id, body, unnest(range(CAST(json_array_length(body, '$.Records') AS BIGINT))) AS i FROM v),
+x AS (SELECT delivery_id, CAST(i AS INTEGER) AS record_no, json_extract(body, '$.Records[' || i || ']') AS rec FROM e),
+y AS (SELECT delivery_id, record_no,
+             json_extract_string(rec, '$.userIdentity.principalId') AS "user",
+             json_extract_string(rec, '$.s3.bucket.name') AS bucket,
+             json_extract_string(rec, '$.s3.object.eTag') AS etag,
+             replace(json_extract_string(rec, '$.s3.object.key'), '%2F', '/') AS src_file_path
+      FROM x)
+SELECT delivery_id, record_no, "user", bucket, etag, src_file_path, bucket || '/' || src_file_path AS full_file_path,
+       CASE WHEN "user" IS NULL OR bucket IS NULL OR etag IS NULL OR src_file_path IS NULL THEN 'missing_field'
+            WHEN NOT suffix(src_file_path, '.csv') THEN 'not_csv' END AS reject_reason
+FROM y
+"""

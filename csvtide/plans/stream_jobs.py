@@ -163,3 +163,11 @@ SELECT bucket, src_file_path AS object_key, etag, event_time, size, delivery_id,
 QUALIFY row_number() OVER (PARTITION BY bucket, src_file_path
                            ORDER BY event_time DESC NULLS LAST, sequencer DESC NULLS LAST, delivery_id DESC) = 1
 """
+
+STREAM_REGISTER_ETAGS_SQL = "WITH" + DECODED_CTES + """
+SELECT etag FROM register
+UNION ALL
+SELECT DISTINCT etag FROM d
+WHERE reject_reason IS NULL AND length(etag) <= 50
+  AND NOT EXISTS (SELECT 1 FROM register WHERE register.etag = d.etag)
+"""
