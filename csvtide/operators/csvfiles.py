@@ -19,6 +19,7 @@ from csvtide.functions import csvtext as ct
 from csvtide.functions import names as nm
 from csvtide.functions import typerules as tr
 from csvtide.operators.frames import materialize
+from csvtide.session import cut_lineage
 
 OBJECT_COLUMNS = ["version_id", "bucket", "object_key", "etag", "size", "last_modified"]
 
@@ -302,10 +303,15 @@ def previous_in_order(rows: DataFrame, keys: list[str], order: list[str], payloa
 
 
 def header_drift(parsed: DataFrame) -> DataFrame:
-    """Versions whose normalised header differs from the previous version of the same key."""
-    named = with_column_names(readable(parsed)).select(
+    """Versions whose normalised header differs from the previous version of the same key.
+
+    The per-version header names are saved once (a small table), so the
+    objects are tokenised a single time although the pairing reads the
+    names twice.
+    """
+    named = cut_lineage(with_column_names(readable(parsed)).select(
         "bucket", "object_key", "version_id", "last_modified", F.col("column_names").alias("names")
-    )
+    ))
     paired = previous_in_order(named, ["bucket", "object_key"], ["last_modified", "version_id"], ["version_id", "names"])
     paired = materialize(paired, _cur=F.transform("names", F.lower), _prev=F.transform("prev_names", F.lower))
     cur = F.col("_cur")
@@ -320,35 +326,85 @@ def header_drift(parsed: DataFrame) -> DataFrame:
     )
 
 
-def first_versions(typed: DataFrame) -> DataFrame:
-    """Earliest version (by last_modified, then version_id) of each key, with its columns.
+# The value rule of every inferred type other than text.
+TYPE_RULES = {
+    "boolean": tr.is_boolean,
+    "bigint": tr.is_bigint,
+    "double": tr.is_number,
+    "date": tr.is_date,
+    "timestamp_ntz": tr.is_timestamp,
+}
+
 
-    An aggregate rather than a window, so a key with very many versions is
-    reduced inside each task before the shuffle.
+def column_rule_misses(parsed: DataFrame) -> DataFrame:
+    """Per readable file, per column: lower-cased and final name, inferred type,
+    and for every type rule the number of non-null values that break it.
+
+    The type follows from the miss counts (a rule is met by all values when
+    it has no misses), so one pass over the values serves both.  The result
+    holds a few numbers per column, never the values.
     """
-    first = F.min_by(F.struct("version_id", "columns"), F.struct("last_modified", "version_id"))
-    return typed.groupBy("bucket", "object_key").agg(first.alias("first")).select(
-        "bucket", "object_key", F.col("first.version_id").alias("first_version_id"), F.col("first.columns").alias("first_columns")
+    named = with_column_names(readable(parsed))
+    positions = F.sequence(F.lit(0), F.col("header_fields") - 1)
+    gathered = F.transform(
+        positions,
+        lambda i: F.struct(
+            F.get(F.col("column_names"), i).alias("final_name"),
+            F.filter(F.transform("rows", lambda r: ct.unquote(F.get(r, i))), lambda v: v.isNotNull()).alias("values"),
+        ),
     )
+    staged = materialize(named, _gathered=gathered)
+
+    def count_misses(c):
+        misses = [F.size(F.filter(c["values"], lambda v: ~rule(v))).cast("bigint").alias(t) for t, rule in TYPE_RULES.items()]
+        return F.struct(
+            c["final_name"].alias("final_name"),
+            F.size(c["values"]).cast("bigint").alias("n"),
+            F.exists(c["values"], tr.has_fraction_or_exponent).alias("any_frac"),
+            F.struct(*misses).alias("misses"),
+        )
+
+    staged = materialize(staged, _counted=F.transform("_gathered", count_misses)).drop("_gathered")
+
+    def describe(c):
+        m = c["misses"]
+        flags = F.struct(
+            c["n"].alias("n"), (m["boolean"] == 0).alias("all_bool"), (m["bigint"] == 0).alias("all_int"),
+            (m["double"] == 0).alias("all_num"), c["any_frac"].alias("any_frac"), (m["date"] == 0).alias("all_date"),
+            (m["timestamp_ntz"] == 0).alias("all_ts"),
+        )
+        return F.struct(
+            F.lower(c["final_name"]).alias("key"), c["final_name"].alias("final_name"),
+            type_from_flags(flags).alias("data_type"), m.alias("misses"),
+        )
+
+    return staged.select("bucket", "object_key", "version_id", "last_modified",
+                         F.transform("_counted", describe).alias("columns"))
 
 
 def cast_drift(parsed: DataFrame) -> DataFrame:
     """Later versions of a key whose values no longer meet the first version's column types.
 
     Columns match by final name, ignoring case.  A missing column, or one
-    with values that break its type rule, gives a row.
+    with values that break its type rule, gives a row.  Every file is
+    tokenised once into its per-column miss counts, which are saved; the
+    first version of each key is an aggregate over those counts and the
+    comparison a join of them, so only counts cross the network.
     """
-    typed = with_column_types(parsed)
-    later = typed.join(first_versions(typed), ["bucket", "object_key"]).filter(
-        F.col("version_id") != F.col("first_version_id")
+    summary = cut_lineage(column_rule_misses(parsed))
+    first = F.min_by(F.struct("version_id", "columns"), F.struct("last_modified", "version_id"))
+    firsts = summary.groupBy("bucket", "object_key").agg(first.alias("first")).select(
+        "bucket", "object_key", F.col("first.version_id").alias("first_version_id"),
+        F.col("first.columns").alias("first_columns"),
     )
-    later = materialize(later, _names_lower=F.transform("column_names", F.lower))
-    names_lower = F.col("_names_lower")
+    later = summary.join(firsts, ["bucket", "object_key"]).filter(F.col("version_id") != F.col("first_version_id"))
 
     def check(c):
-        idx = F.array_position(names_lower, F.lower(c["final_name"]))
-        values = F.transform("rows", lambda r: ct.unquote(F.get(r, (idx - 1).cast("int"))))
-        bad = F.size(F.filter(values, lambda v: v.isNotNull() & ~tr.meets(c["data_type"], v)))
+        idx = F.array_position(F.col("columns")["key"], F.lower(c["final_name"]))
+        misses = F.get(F.col("columns"), (idx - 1).cast("int"))["misses"]
+        bad = F.lit(0).cast("bigint")
+        for type_name in TYPE_RULES:
+            bad = F.when(c["data_type"] == type_name, misses[type_name]).otherwise(bad)
         return F.struct(
             c["final_name"].alias("column_name"), c["data_type"].alias("data_type"),
             (idx == 0).alias("missing"), F.when(idx == 0, F.lit(0)).otherwise(bad).cast("bigint").alias("bad_values"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -40,3 +40,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def run_tag() -> str:
     """Short unique tag used to keep the catalog names of separate runs apart."""
     return uuid.uuid4().hex[:8]
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and continue from its saved copy in the shared checkpoint folder.
+
+    For small results that a plan reads more than once (a summary joined
+    with an aggregate of itself), so the expensive input is read once and
+    a lost executor recomputes nothing upstream of the copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
