@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from csvtide.operators import events as ev_ops
 from csvtide.operators import routing
+from csvtide.session import cut_lineage
 
 LATE_MS = 3_600_000
 SESSION_GAP_MINUTES = 30
@@ -80,15 +81,20 @@ def upload_sessions(uploads: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
 
     Uploads are first bucketed into ``gap_minutes``-wide time slots.  Two
     uploads in one slot are always in one session, so boundaries can only
-    fall between occupied slots.  Sessions are therefore found on the
-    per-(user, slot) summary, whose size is bounded by the time span rather
-    than by the upload count; a prolific uploader never lands in one task.
+    fall between occupied slots.  Uploads are reduced to one row per (user,
+    slot, key) by a partial aggregate; sessions are found on the per-(user,
+    slot) summary of that, whose size is bounded by the time span rather
+    than by the upload count, and the reduced rows are then summed per
+    session.  Both uses read the same shuffle, so the notifications are
+    decoded once, and a prolific uploader never lands in one task.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     micros = F.timestamp_diff("MICROSECOND", epoch, F.col("event_time"))
     with_slot = uploads.filter(F.col("event_time").isNotNull()).withColumn("slot", F.floor(micros / gap_us))
-    slots = with_slot.groupBy("user", "slot").agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi"))
+    per_key = with_slot.groupBy("user", "slot", "src_file_path").agg(
+        F.min("event_time").alias("lo"), F.max("event_time").alias("hi"), F.count(F.lit(1)).alias("n"))
+    slots = per_key.groupBy("user", "slot").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     by_user = Window.partitionBy("user").orderBy("slot")
     prev_hi = F.lag("hi").over(by_user)
     starts = F.when(
@@ -97,11 +103,11 @@ def upload_sessions(uploads: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     slot_sessions = slots.withColumn("starts", starts).withColumn(
         "session_no", F.sum("starts").over(by_user.rowsBetween(Window.unboundedPreceding, 0))
     ).select("user", "slot", "session_no")
-    joined = with_slot.join(slot_sessions, ["user", "slot"])
+    joined = per_key.join(slot_sessions, ["user", "slot"])
     return joined.groupBy("user", "session_no").agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("uploads"),
+        F.min("lo").alias("session_start"),
+        F.max("hi").alias("session_end"),
+        F.sum("n").cast("bigint").alias("uploads"),
         F.count_distinct("src_file_path").alias("keys"),
     ).drop("session_no")
 
@@ -150,17 +156,20 @@ def late_arrivals(notifications: DataFrame, threshold_ms: int = LATE_MS, chunk:
     greatest event time of all deliveries that arrived before them.
 
     The running maximum over the whole arrival order is computed in two
-    levels so no task holds the full stream: a maximum per block of
-    ``chunk`` consecutive delivery ids, a prefix maximum over those few
-    block summaries, then a running maximum inside each block.
+    levels so no task holds the full stream: a running maximum inside each
+    block of ``chunk`` consecutive delivery ids, then a prefix maximum over
+    the few block maxima.  The narrow rows both levels read are saved
+    once, so the notifications are decoded once.
     """
     decoded = ev_ops.decode(notifications).filter(F.col(ev_ops.JSON_OK) & F.col("event_time").isNotNull())
-    rows = decoded.select("delivery_id", "routing_key", "event_time", F.floor(F.col("delivery_id") / chunk).alias("block"))
-    blocks = rows.groupBy("block").agg(F.max("event_time").alias("block_max"))
+    rows = cut_lineage(decoded.select(
+        "delivery_id", "routing_key", "event_time", F.floor(F.col("delivery_id") / chunk).alias("block")))
+    in_block = Window.partitionBy("block").orderBy("delivery_id").rowsBetween(Window.unboundedPreceding, -1)
+    windowed = rows.withColumn("in_block_max", F.max("event_time").over(in_block))
+    blocks = windowed.groupBy("block").agg(F.max("event_time").alias("block_max"))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select("block", F.max("block_max").over(before).alias("prior_blocks_max"))
-    in_block = Window.partitionBy("block").orderBy("delivery_id").rowsBetween(Window.unboundedPreceding, -1)
-    with_frontier = rows.withColumn("in_block_max", F.max("event_time").over(in_block)).join(prefix, "block")
+    with_frontier = windowed.join(prefix, "block")
     frontier = F.greatest("in_block_max", "prior_blocks_max")
     behind = whole_ms_between(F.col("event_time"), frontier)
     return with_frontier.select(
@@ -173,20 +182,23 @@ def redelivery_report(notifications: DataFrame) -> DataFrame:
 
     A copy is extra when an earlier delivery carried the same body.  Each
     distinct body contributes one first delivery to its day, so extra copies
-    per day are deliveries minus first deliveries; no join is needed.
+    per day are deliveries minus first deliveries.  Deliveries are reduced
+    per (digest, day) by a partial aggregate; the first day of a digest is
+    a window over its few day rows, so one pass yields all three counts.
     """
     rows = notifications.select(
         "delivery_id", F.to_date("received_at").alias("day"), "redelivered", body_digest(F.col("body")).alias("digest")
     )
-    per_day = rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.count(F.when(F.col("redelivered"), 1)).alias("flagged")
-    )
-    firsts = rows.groupBy("digest").agg(F.min_by("day", "delivery_id").alias("day")).groupBy("day").agg(
-        F.count(F.lit(1)).alias("first_copies")
+    per_digest_day = rows.groupBy("digest", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("redelivered"), 1)).alias("flagged"),
+        F.min("delivery_id").alias("first_id"),
     )
-    return per_day.join(firsts, per_day["day"].eqNullSafe(firsts["day"]), "left").select(
-        per_day["day"], "deliveries", "flagged",
-        (F.col("deliveries") - F.coalesce(F.col("first_copies"), F.lit(0))).alias("extra_copies"),
+    first_id = F.min("first_id").over(Window.partitionBy("digest"))
+    marked = per_digest_day.withColumn("is_first", F.col("first_id") == first_id)
+    return marked.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("deliveries"),
+        F.sum("flagged").cast("bigint").alias("flagged"),
+        (F.sum("n") - F.count(F.when(F.col("is_first"), 1))).cast("bigint").alias("extra_copies"),
     )
 
 
@@ -260,11 +272,12 @@ def uploader_rejections(notifications: DataFrame) -> DataFrame:
     """Per uploader and reason: rejected deliveries and their share of the uploader's deliveries.
 
     Only deliveries whose uploader can be read are counted; admitted ones
-    contribute to the total but produce no row.
+    contribute to the total but produce no row.  One aggregate per (user,
+    reason) serves both counts; a user's total is a window over its few
+    reason rows.
     """
     checked = routing.routed_and_validated(notifications).filter(F.col("user").isNotNull())
-    totals = checked.groupBy("user").agg(F.count(F.lit(1)).alias("deliveries"))
-    rejected = checked.filter(~F.col("admitted")).groupBy("user", F.col("reject_reason").alias("reason")).agg(
-        F.count(F.lit(1)).alias("rejected"))
-    return rejected.join(totals, "user").select(
+    per_reason = checked.groupBy("user", F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("rejected"))
+    total = F.sum("rejected").over(Window.partitionBy("user")).cast("bigint")
+    return per_reason.withColumn("deliveries", total).filter(F.col("reason").isNotNull()).select(
         "user", "reason", "rejected", "deliveries", (F.col("rejected") / F.col("deliveries")).alias("share"))
