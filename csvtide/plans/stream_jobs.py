@@ -171,3 +171,13 @@ SELECT DISTINCT etag FROM d
 WHERE reject_reason IS NULL AND length(etag) <= 50
   AND NOT EXISTS (SELECT 1 FROM register WHERE register.etag = d.etag)
 """
+
+STREAM_EVENTS_DECODE_SQL = "WITH" + DECODED_CTES + """
+SELECT delivery_id, "user", bucket, etag, src_file_path, full_file_path, reject_reason FROM d
+"""
+
+NOTIFICATIONS_FANOUT_SQL = """
+SELECT 'load' AS consumer, delivery_id FROM notifications
+UNION ALL SELECT 'register' AS consumer, delivery_id FROM notifications
+UNION ALL SELECT 'archive' AS consumer, delivery_id FROM notifications
+"""
