@@ -377,3 +377,30 @@ SELECT delivery_id, record_no, "user", bucket, etag, src_file_path, bucket || '/
             WHEN NOT suffix(src_file_path, '.csv') THEN 'not_csv' END AS reject_reason
 FROM y
 """
+
+NOTIFICATIONS_SCHEMA_CHECK_SQL = r"""
+WITH v AS (SELECT delivery_id,
+                  CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS jb FROM notifications),
+p AS (SELECT delivery_id, jb,
+             json_type(jb, '$.Records') AS records_type,
+             CASE WHEN json_type(jb, '$.Records') = 'ARRAY' THEN json_array_length(jb, '$.Records') END AS n,
+             json_extract_string(jb, '$.Event') AS event,
+             json_extract_string(jb, '$.Records[0].eventTime') AS event_time,
+             json_extract_string(jb, '$.Records[0].s3.object.size') AS size,
+             json_extract_string(jb, '$.Records[0].s3.object.eTag') AS etag,
+             json_extract_string(jb, '$.Records[0].s3.bucket.name') || '/'
+               || replace(json_extract_string(jb, '$.Records[0].s3.object.key'), '%2F', '/') AS rebuilt,
+             json_extract_string(jb, '$.Key') AS k
+      FROM v),
+c AS (SELECT delivery_id,
+             CASE WHEN jb IS NULL THEN 'bad_json'
+                  WHEN records_type IS DISTINCT FROM 'ARRAY' AND event IS NOT NULL THEN 'test_event'
+                  WHEN n IS NULL OR n = 0 THEN 'no_records'
+                  WHEN NOT coalesce(regexp_full_match(event_time, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z'), false)
+                    THEN 'bad_event_time'
+                  WHEN NOT coalesce(regexp_full_match(size, '[0-9]+'), false) THEN 'bad_size'
+                  WHEN etag IS NULL OR etag = '' THEN 'no_etag'
+                  WHEN NOT coalesce(k = rebuilt, false) THEN 'key_mismatch' END AS problem
+      FROM p)
+SELECT delivery_id, problem FROM c WHERE problem IS NOT NULL
+"""
