@@ -27,7 +27,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from csvtide.llm.rows import row_key
@@ -89,6 +90,21 @@ RUN = "key bigint, start bigint, end bigint, anchor bigint, whole bigint"
 PART = "anchor bigint, whole bigint, first bigint, last bigint, string bigint"
 
 
+def compressed(text: str) -> Column:
+    """A text column as compressed bytes: joins move every text to its marks, which costs most of the disk."""
+
+    @F.pandas_udf("binary")
+    def run(texts: pd.Series) -> pd.Series:
+        compress = zstandard.ZstdCompressor(3).compress
+        return pd.Series([None if t is None else compress(t.encode()) for t in texts], dtype=object)
+
+    return run(text)
+
+
+def expanded(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def _schema(ddl: str) -> pa.Schema:
     kinds = {"bigint": pa.int64(), "binary": pa.binary()}
     return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in ddl.split(", "))])
@@ -161,12 +177,12 @@ def find_contexts(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, runs in zip(batch["text"], batch["runs"]):
-                data = text.as_buffer().to_pybytes()
+                data = expanded(text.as_py())
                 yield pa.RecordBatch.from_pylist(
                     [{**run, "text": data[run["start"] : run["end"] + length - 1]} for run in runs.as_py()], schema
                 )
 
-    texts = docs.select(row_key().alias("key"), "text").join(places, "key").select("text", "runs")
+    texts = docs.select(row_key().alias("key"), compressed("text").alias("text")).join(places, "key").select("text", "runs")
     return texts.mapInArrow(cut, "anchor bigint, whole bigint, crowded boolean, text binary")
 
 
@@ -201,12 +217,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["spans"]):
-                data = text.as_buffer().to_pybytes() if text.is_valid else b""
+                data = expanded(text.as_py()) if text.is_valid else b""
                 kept, removed = without_spans(data, spans.as_py() or [], length)
                 rows.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - sum(map(len, kept)), "n_spans": removed, "kept": b"".join(kept)})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = docs.withColumn("key", row_key()).join(repeated_spans(docs, length), "key", "left").select("doc_id", "text", "spans")
+    texts = docs.select("doc_id", row_key().alias("key"), compressed("text").alias("text"))
+    found = texts.join(repeated_spans(docs, length), "key", "left").select("doc_id", "text", "spans")
     return found.mapInArrow(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
@@ -230,11 +247,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         kept = [
-            text if found is None else b"".join(without_spans(text.encode(), found, length)[0]).decode(errors="ignore")
-            for text, found in zip(texts, spans)
+            data and b"".join(without_spans(expanded(data), [] if found is None else found, length)[0]).decode(errors="ignore")
+            for data, found in zip(texts, spans)
         ]
         return pd.Series(kept, dtype=object)
 
     spans = repeated_spans(docs, length).withColumnsRenamed({"key": "__key", "spans": "__spans"})
-    found = docs.withColumn("__key", row_key()).join(spans, "__key", "left").withColumn("text", cut("text", "__spans"))
+    texts = docs.withColumn("__key", row_key()).withColumn("text", compressed("text"))
+    found = texts.join(spans, "__key", "left").withColumn("text", cut("text", "__spans"))
     return found.where(F.col("__spans").isNull() | F.col("text").rlike("[^ \\t-\\r]")).select(docs.columns)
