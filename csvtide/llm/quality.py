@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from csvtide.operators.frames import materialize
+from csvtide.session import cut_lineage
 
 SPACE = " \t\n\x0b\x0c\r"
 WINDOW = 5
@@ -31,6 +32,7 @@ REPEAT_PERCENT = 20
 LINE_SHARE = 0.05
 LINE_DOCS = 20
 LEFT_SHARE = 0.2
+BROADCAST_BYTES = 32 << 20
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -97,7 +99,9 @@ def boilerplate_lines(docs: DataFrame, share: float = LINE_SHARE, at_least: int
 
 def judge(docs: DataFrame) -> DataFrame:
     """Add ``__stats``, ``__kept_lines`` (the lines that are no boilerplate), ``__base_failed`` and ``__kept`` to ``docs``."""
-    hosts = boilerplate_lines(docs).select(F.col("host").alias("__host"), F.col("frequent").alias("__frequent"))
+    hosts = cut_lineage(boilerplate_lines(docs).select(F.col("host").alias("__host"), F.col("frequent").alias("__frequent")))
+    if (hosts.agg(F.sum(64 + 8 * F.size("__frequent"))).first()[0] or 0) <= BROADCAST_BYTES:
+        hosts = F.broadcast(hosts)  # so that no text is moved
     found = with_text_statistics(docs).join(hosts, F.col("source").eqNullSafe(F.col("__host")), "left")
     own = F.filter("__lines", lambda line: ~F.array_contains("__frequent", line_key(line)))
     found = materialize(found, __kept_lines=F.when(F.col("__frequent").isNull(), F.col("__lines")).otherwise(own))

@@ -39,7 +39,7 @@ LENGTH = 200
 ANCHOR = 64
 GROUP = 4096
 PIECE = 1 << 17  # starts looked at together; a place within a piece takes 18 bits
-BLOCK = 1 << 20  # bytes whose suffixes are sorted together
+BLOCK = 1 << 18  # bytes whose suffixes are sorted together
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(7).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -215,12 +215,15 @@ def find_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["spans"]):
-                data = expanded(text.as_py()) if text.is_valid else b""
-                kept, removed = without_spans(data, spans.as_py() or [], length)
-                rows.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - sum(map(len, kept)), "n_spans": removed, "kept": b"".join(kept)})
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            for at in range(0, batch.num_rows, 1000):  # so that few texts are expanded at a time
+                rows = []
+                part = batch.slice(at, 1000)
+                for doc_id, text, spans in zip(part["doc_id"].to_pylist(), part["text"], part["spans"]):
+                    data = expanded(text.as_py()) if text.is_valid else b""
+                    kept, cuts = without_spans(data, spans.as_py() or [], length)
+                    rest = b"".join(kept)
+                    rows.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - len(rest), "n_spans": cuts, "kept": rest})
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     texts = docs.select("doc_id", row_key().alias("key"), compressed("text").alias("text"))
     found = texts.join(repeated_spans(docs, length), "key", "left").select("doc_id", "text", "spans")

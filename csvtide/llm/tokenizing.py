@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 400_000
 MARKS = b".,!?:;"
 
 
