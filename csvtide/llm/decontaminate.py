@@ -28,7 +28,7 @@ WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
 HITS = "__benchmark_hits"
-HITS_TYPE = "n_words: bigint, first_word: array<int>, end_word: array<int>, items: array<string>"
+HITS_TYPE = "n_words: bigint, first_word: array<int>, end_word: array<int>, items: array<string>, rest: string"
 
 
 class WindowSet:
@@ -90,9 +90,11 @@ def window_sets(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator
     yield block
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES, cut: bool = False) -> DataFrame:
     """Add a struct column named by ``HITS`` to ``docs``: word count, covered word ranges and item ids.
 
+    With ``cut``, its field ``rest`` is the text without those ranges.
+
     A benchmark larger than ``block_bytes`` is applied block after block,
     so what a task holds stays bounded however large the benchmark is.
     """
@@ -111,8 +113,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
                     ranges += zip(before[0], before[1])
                     ids |= set(before[2])
                 ranges = merge_ranges(ranges)
-                rows.append((len(words), [a for a, _ in ranges], [b for _, b in ranges], sorted(ids)))
-            return pd.DataFrame(rows, columns=["n_words", "first_word", "end_word", "items"])
+                rest = without_ranges(text, ranges) if cut else None
+                rows.append((len(words), [a for a, _ in ranges], [b for _, b in ranges], sorted(ids), rest))
+            return pd.DataFrame(rows, columns=["n_words", "first_word", "end_word", "items", "rest"])
 
         if number:
             found = cut_lineage(found)
@@ -120,14 +123,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = WIN
     return found
 
 
-def without_ranges(text: str | None, starts: list[int], ends: list[int]) -> str | None:
+def without_ranges(text: str | None, ranges: list[tuple[int, int]]) -> str | None:
     """The text without the words in the given ranges; a space stands for each cut."""
-    if not text or not len(starts):
+    if not text or not ranges:
         return text
     data = text.encode()
     words = [m.span() for m in WORD.finditer(data.lower())]
     kept, at = [], 0
-    for start, end in zip(starts, ends):
+    for start, end in ranges:
         kept.append(data[at : words[start][0]])
         at = words[end - 1][1]
     return b" ".join([*kept, data[at:]]).decode()
@@ -135,12 +138,7 @@ def without_ranges(text: str | None, starts: list[int], ends: list[int]) -> str
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, whole_documents: bool = False, window: int = WINDOW) -> DataFrame:
     """``docs`` without benchmark passages, or without the documents that hold any."""
-    found = find_benchmark_text(docs, benchmark, window)
+    found = find_benchmark_text(docs, benchmark, window, cut=not whole_documents)
     if whole_documents:
         return found.where(F.size(f"{HITS}.items") + F.size(f"{HITS}.first_word") == 0).select(docs.columns)
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        return pd.Series(map(without_ranges, texts, starts, ends), dtype=object)
-
-    return found.withColumn("text", cut("text", f"{HITS}.first_word", f"{HITS}.end_word")).select(docs.columns)
+    return found.withColumn("text", F.col(f"{HITS}.rest")).select(docs.columns)

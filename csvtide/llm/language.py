@@ -9,7 +9,7 @@ rejected as ``und``; so is one without letters, whose vector is empty.
 Trigrams are taken over the text's UTF-8 bytes in lower case, with everything
 in ASCII that is no letter read as white space, and counted in ``DIMENSIONS``
 slots.  The centres are fitted on at most ``PER_LANGUAGE`` texts of each
-language, those with the smallest hashes; null languages and texts are left
+language, drawn at random with a fixed seed; null languages and texts are left
 out.  With nothing to learn from, every text is ``und``.
 """
 
@@ -80,8 +80,11 @@ def cluster_centres(rows: np.ndarray, clusters: int, rounds: int = 10) -> np.nda
 
 def fit_languages(docs: DataFrame, per_language: int = PER_LANGUAGE, clusters: int = CLUSTERS) -> LanguageModel:
     """Learn from labelled texts (text, lang)."""
+    labelled = docs.select("lang", "text").where("lang is not null and text is not null")
+    # Tasks pass on about twice what is needed, however many texts there are.
+    fractions = {r.lang: min(1.0, (2 * per_language + 50) / r["count"]) for r in labelled.groupBy("lang").count().collect()}
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.length("text")))
-    sample = docs.select("lang", "text").where("lang is not null and text is not null").withColumn("rank", rank).where(F.col("rank") <= per_language)
+    sample = labelled.sampleBy("lang", fractions, seed=0).withColumn("rank", rank).where(F.col("rank") <= per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

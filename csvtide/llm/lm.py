@@ -136,9 +136,9 @@ def class_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         )
 
     pairs = docs.select("text").mapInArrow(count, "before int, after int, n bigint")
-    found = pairs.groupBy("before", "after").agg(F.sum("n").alias("n")).toPandas()
+    found = pairs.groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros((classes, classes))
-    out[found["before"], found["after"]] = found["n"]
+    out[found["before"].to_numpy(), found["after"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
@@ -165,8 +165,8 @@ def train(pairs: np.ndarray, size: int = SIZE, steps: int = STEPS, noise: int =
 def fit(docs: DataFrame) -> tuple[LogBilinearModel, DataFrame]:
     """The model of all texts in ``docs``, and the table of their word counts."""
     counts = cut_lineage(word_counts(docs))
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).collect()
-    words, n = [bytes(r.word) for r in head], np.array([r.n for r in head], np.int64)
+    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
+    words, n = head["word"].to_pylist(), head["n"].to_numpy()
     ending = OWN_CLASS + F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS
     sums = counts.groupBy(ending.alias("class")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     tokens, distinct = sum(r.n for r in sums), sum(r.words for r in sums)

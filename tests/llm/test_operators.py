@@ -57,7 +57,7 @@ def test_benchmark_in_blocks(spark, docs_of):
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     docs = docs_of((1, f"start {items[0][1].upper()} end"), (2, items[1][1]), (3, items[2][1]), (4, prose(50)), (5, None), (5, "")).withColumn("items", F.lit(0))
     one, many = (
-        decontaminate.find_benchmark_text(docs, benchmark, block_bytes=size).select("doc_id", f"{decontaminate.HITS}.*").collect() for size in (10**6, 1)
+        decontaminate.find_benchmark_text(docs, benchmark, block_bytes=size).select("doc_id", f"{decontaminate.HITS}.*").drop("rest").collect() for size in (10**6, 1)
     )
     assert sorted(one, key=repr) == sorted(many, key=repr)
     assert {r.doc_id: (r.first_word, r.end_word, r["items"]) for r in one} == {
