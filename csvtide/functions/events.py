@@ -59,7 +59,7 @@ REASON_NO_RECORDS = "no_records"
 REASON_MISSING_FIELD = "missing_field"
 REASON_NOT_CSV = "not_csv"
 
-_ISO_TS = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?))?(Z|[+-]\d{2}:\d{2})?\z"
+_ISO_TS = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def parse_body(body: Column) -> Column:
@@ -67,18 +67,13 @@ def parse_body(body: Column) -> Column:
     return F.from_json(body, BODY_TYPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body is a JSON object.
+def is_json(body: Column) -> Column:
+    """True when the body is one JSON value with nothing after it.
 
-    The typed parse also flags bodies whose fields have unexpected types;
-    only those rows pay for a second, schema-free parse.
+    The typed parse stops at the end of the first value; as the only element
+    of an array, a value followed by other text is an error.
     """
-    untyped_ok = F.from_json(body, T.MapType(T.StringType(), T.StringType())).isNotNull()
-    return (
-        F.when(F.trim(body) == "", F.lit(False))
-        .when(parsed[CORRUPT].isNull(), parsed.isNotNull())
-        .otherwise(untyped_ok)
-    )
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def slash_decoded(key: Column) -> Column:
@@ -103,7 +98,8 @@ def iso_to_utc(text: Column) -> Column:
     """ISO-8601 date or date-time text as a UTC ``timestamp_ntz``.
 
     Accepts ``yyyy-MM-dd`` optionally followed by ``' '`` or ``'T'``,
-    ``HH:mm:ss``, up to six fraction digits and ``Z`` or ``+HH:MM``.
+    ``HH:mm:ss``, up to six fraction digits and ``Z`` or ``+HH:MM``; a date
+    without a time has no zone.
     Offsets are applied, so the result is UTC.  Impossible dates or times
     and any other shape give null.
     """
@@ -138,7 +134,7 @@ def first_record_fields(parsed: Column) -> dict[str, Column]:
         "event_time_text": r0["eventTime"],
         "event_time": iso_to_utc(r0["eventTime"]),
         "size_text": obj["size"],
-        "size": F.when(obj["size"].rlike(r"^-?[0-9]{1,18}\z"), obj["size"].cast("bigint")),
+        "size": F.when(obj["size"].rlike(r"^-?[0-9]+\z"), obj["size"].try_cast("bigint")),
         "sequencer": obj["sequencer"],
     }
 

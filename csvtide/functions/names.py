@@ -36,8 +36,3 @@ def is_valid_path(path: Column) -> Column:
 
 def is_valid_identifier(identifier: Column) -> Column:
     return F.coalesce(identifier.rlike(IDENTIFIER_PATTERN), F.lit(False))
-
-
-def is_valid_column_name(name: Column) -> Column:
-    """A column name is valid when normalising leaves it unchanged."""
-    return F.coalesce(name == normalize_name(name), F.lit(False))

@@ -65,18 +65,6 @@ def is_timestamp(v: Column) -> Column:
     return iso_to_utc(v).isNotNull()
 
 
-def meets(type_name: Column, v: Column) -> Column:
-    """Whether one value meets the value rule of a (column-valued) type name."""
-    return (
-        F.when(type_name == "boolean", is_boolean(v))
-        .when(type_name == "bigint", is_bigint(v))
-        .when(type_name == "double", is_number(v))
-        .when(type_name == "date", is_date(v))
-        .when(type_name == "timestamp_ntz", is_timestamp(v))
-        .otherwise(F.lit(True))
-    )
-
-
 def typed_value(type_name: str, v: Column) -> Column:
     """Cast text to a known type; the rules guarantee the cast succeeds."""
     if type_name == "boolean":
@@ -101,10 +89,6 @@ def canonical_text(type_name: Column, v: Column) -> Column:
     )
 
 
-def numeric_value(type_name: Column, v: Column) -> Column:
-    return F.when(type_name.isin("bigint", "double"), v.try_cast(T.DoubleType()))
-
-
 # Publishable catalog types by Spark type name; everything else is text.
 PUBLISHED = {
     "tinyint": "int",

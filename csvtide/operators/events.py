@@ -31,7 +31,7 @@ def decode(notifications: DataFrame) -> DataFrame:
     decoded fields are evaluated above the parse.
     """
     parsed = materialize(notifications, **{PARSED: ev.parse_body(F.col("body"))})
-    parsed = materialize(parsed, **{JSON_OK: ev.is_json_object(F.col("body"), F.col(PARSED))})
+    parsed = materialize(parsed, **{JSON_OK: ev.is_json(F.col("body"))})
     fields = ev.first_record_fields(F.col(PARSED))
     reason = ev.decode_reason(F.col(JSON_OK), F.col(PARSED), fields)
     # Invalid JSON may still yield a partial parse; its fields must not leak out.

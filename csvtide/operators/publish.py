@@ -223,7 +223,7 @@ def publish_many(spark: SparkSession, catalog: Catalog, staged: DataFrame, manif
                     register_table(spark, catalog, e["target_table"], location, list(columns), e["load_id"])
                 return None
             except Exception as exc:
-                return "publish_failed:" + str(exc).splitlines()[0][:200]
+                return f"publish_failed:{exc}"
         return run
 
     placements = [(e, place(group_no, columns, e)) for group_no, (columns, entries) in enumerate(groups.items())

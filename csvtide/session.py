@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             # getCheckpointDir appends a per-application folder; work beside it.
             return current.rstrip("/").rsplit("/", 1)[0]
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set(_CHECKPOINT_KEY, root)

@@ -57,6 +57,7 @@ def fanout(spark: SparkSession, make_stream: Callable[[], DataFrame], consumers:
     Returns the failure of each consumer that failed.
     """
     failures: dict[str, object] = {}
+    queries = {}
     for name, callback in consumers.items():
         log_dir = f"{work_dir}/delivered/{name}"
 
@@ -68,11 +69,12 @@ def fanout(spark: SparkSession, make_stream: Callable[[], DataFrame], consumers:
                     "append").parquet(log_dir)
             callback(batch)
 
-        query = (
+        queries[name] = (
             make_stream().writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
             .trigger(availableNow=True).start()
         )
+    for name, query in queries.items():  # all run by now, so none waits for another
         try:
             run_to_end(query)
         except Exception as exc:

@@ -20,7 +20,7 @@ def parse(body):
         value = json.loads(body)
     except (ValueError, TypeError):
         return None
-    return value if isinstance(value, dict) else None
+    return value if isinstance(value, dict) else {}
 
 
 def first_record(j):
@@ -49,7 +49,7 @@ def text(v):
 def iso_utc(s):
     if not isinstance(s, str):
         return None
-    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?", s)
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?", s)
     if not m:
         return None
     try:
