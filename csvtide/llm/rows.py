@@ -18,8 +18,16 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def find_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the driver program found it, unless they were told otherwise."""
-    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(csvtide.__file__).parents[1]))
+    """Let Python workers import this package from where the driver program found it, unless they were told otherwise.
+
+    Workers serve one task after another and share the machine's memory with
+    Spark, so they also give back what a task has freed.
+    """
+    environment = spark.sparkContext.environment
+    environment.setdefault("PYTHONPATH", str(Path(csvtide.__file__).parents[1]))
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+    environment.setdefault("MALLOC_TRIM_THRESHOLD_", str(1 << 20))
+    environment.setdefault("MALLOC_MMAP_THRESHOLD_", str(1 << 18))
 
 
 def row_key() -> Column:
