@@ -65,7 +65,7 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     ).drop("_records")
     tokens = F.col("_tokens")
     n_records = F.size(tokens)
-    header = F.coalesce(F.get(tokens, 0), F.array().cast("array<string>"))
+    header = F.coalesce(F.get(tokens, 0), F.array(F.lit("")))  # a file without any text has one unnamed field
     staged = materialize(
         staged,
         header=header,
@@ -123,14 +123,19 @@ def cells(parsed: DataFrame) -> DataFrame:
 
 def _final_names(normalized) -> F.Column:
     """Empty names become ``col_{position}``; a name equal, ignoring case, to an
-    earlier final name gets ``_k`` where k counts its occurrences so far."""
+    earlier final name gets ``_k`` where k counts its occurrences so far, or
+    the next number that makes it unique."""
     base = F.transform(normalized, lambda n, i: F.when(n == "", F.concat(F.lit("col_"), (i + 1).cast("string"))).otherwise(n))
     init = F.struct(F.array().cast("array<string>").alias("finals"), F.array().cast("array<string>").alias("bases"))
 
     def step(acc, n):
-        clash = F.exists(acc["finals"], lambda x: F.lower(x) == F.lower(n))
+        def taken(name):
+            return F.exists(acc["finals"], lambda x: F.lower(x) == F.lower(name))
+
         seen = F.size(F.filter(acc["bases"], lambda x: F.lower(x) == F.lower(n)))
-        final = F.when(clash, F.concat(n, F.lit("_"), (seen + 1).cast("string"))).otherwise(n)
+        numbered = F.transform(F.sequence(seen + 1, seen + 1 + F.size(acc["finals"])),
+                               lambda k: F.concat(n, F.lit("_"), k.cast("string")))
+        final = F.when(taken(n), F.get(F.filter(numbered, lambda name: ~taken(name)), 0)).otherwise(n)
         return F.struct(F.array_append(acc["finals"], final).alias("finals"), F.array_append(acc["bases"], n).alias("bases"))
 
     return F.aggregate(base, init, step, lambda acc: acc["finals"])

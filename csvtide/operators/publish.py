@@ -1,10 +1,10 @@
 """Publish typed tables into the session catalog.
 
 Targets are named ``{dataset}.{table}``; each dataset is a namespace whose
-location is a folder under the catalog root, and each table has an explicit
-location below it.  Publishing creates a table once and fails if it already
-exists; replacing writes the new rows to a fresh folder, then repoints the
-table, so readers never see a half-written table.  Every table records the
+location is a folder under the catalog root, and each load's files have a
+folder of their own below the table's path.  Publishing creates a table once and fails if it already
+exists; replacing writes the new rows to a fresh folder, then switches the
+table to it, so readers never see a half-written table.  Every table records the
 load that produced it as a table property, which lets a replayed load
 recognise its own finished work.
 
@@ -25,6 +25,8 @@ from csvtide.functions import csvtext as ct
 from csvtide.functions import typerules as tr
 
 LOAD_ID_PROPERTY = "csvtide.load_id"
+# Partition column of written loads; no column name made from a header starts with "_".
+LOAD_COLUMN = "_load"
 PUBLISH_THREADS = 8
 
 
@@ -52,6 +54,10 @@ class Catalog:
     def location(self, target_path: str) -> str:
         return f"{self.root.rstrip('/')}/{target_path}"
 
+    def new_location(self, target_path: str, load_id: str) -> str:
+        """A folder for one attempt of one load, below the table's path."""
+        return f"{self.location(target_path)}/{load_id}-{uuid.uuid4().hex[:8]}"
+
     def ensure_namespace(self, spark: SparkSession, namespace: str, location: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
 
@@ -76,6 +82,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, in which two names of one folder are equal."""
+    p, fs = hadoop_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created during the same run (staging, replaced data)."""
     p, fs = hadoop_path(spark, path)
@@ -83,6 +95,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def copy_folder(spark: SparkSession, source: str, destination: str) -> None:
+    src, fs = hadoop_path(spark, source)
+    dst, _ = hadoop_path(spark, destination)
+    util = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil
+    util.copy(fs, src, fs, dst, False, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def typed_columns(columns: list[tuple[str, str]]) -> list:
     """Typed column expressions over a ``fields`` array of raw CSV tokens, by (name, type)."""
     return [tr.typed_value(t, ct.unquote(F.get(F.col("fields"), i))).alias(name) for i, (name, t) in enumerate(columns)]
@@ -111,34 +130,48 @@ def create_table(spark: SparkSession, catalog: Catalog, df: DataFrame, target_ta
         spark.catalog.dropTempView(view)
 
 
+def table_location(spark: SparkSession, ident: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").filter("col_name = 'Location'").first()["data_type"]
+
+
+def point_table(spark: SparkSession, catalog: Catalog, target_table: str, target_path: str, location: str,
+                columns: list[tuple[str, str]], load_id: str) -> None:
+    """Make ``target_table`` the finished files at ``location``, with the given (name, type) columns.
+
+    A new table is registered over the files.  An existing table of the same
+    columns is repointed in one step; one whose columns changed is registered
+    anew, because a repointed table keeps its old columns.  The replaced
+    folder is removed when this catalog wrote it during the same run; older
+    data is left for its owner.
+    """
+    ident = catalog.identifier(target_table)
+    old = table_location(spark, ident) if catalog.exists(spark, target_table) else None
+    if old and [(f.name, f.dataType.simpleString()) for f in spark.table(ident).schema] == list(columns):
+        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ('{LOAD_ID_PROPERTY}' = '{load_id}')")
+        spark.catalog.refreshTable(ident)
+    else:
+        if old:  # the table's files stay: its location was given explicitly
+            spark.sql(f"DROP TABLE {ident}")
+        register_table(spark, catalog, target_table, target_path, location, columns, load_id)
+    catalog.created.add(qualified(spark, location))
+    if old and qualified(spark, old) in catalog.created:
+        remove_own_folder(spark, old)
+
+
 def replace_table(spark: SparkSession, catalog: Catalog, df: DataFrame, target_table: str, target_path: str,
                   load_id: str) -> None:
     """Create or replace ``target_table`` with the rows of ``df``.
 
-    Each load writes to its own folder ``{target_path}/{load_id}``.  An
-    existing table is repointed to the new folder only after the write has
-    finished, so readers see the old rows until the switch.  The replaced
-    folder is removed when this catalog wrote it during the same run;
-    older data is left for its owner.
+    The rows are written to a folder of their own first, so readers see the
+    old rows until the switch.
     """
-    location = catalog.location(f"{target_path}/{load_id}")
-    if not catalog.exists(spark, target_table):
-        create_table(spark, catalog, df, target_table, f"{target_path}/{load_id}", load_id)
-        catalog.created.add(location)
-        return
-    ident = catalog.identifier(target_table)
-    old_location = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").filter("col_name = 'Location'").first()["data_type"]
-    if old_location.rstrip("/").endswith(f"/{load_id}"):
+    if catalog.exists(spark, target_table) and catalog.load_id_of(spark, target_table) == load_id:
         return
+    location = catalog.new_location(target_path, load_id)
     df.write.format(catalog.fmt).mode("errorifexists").save(location)
-    catalog.created.add(location)
-    spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ('{LOAD_ID_PROPERTY}' = '{load_id}')")
-    spark.catalog.refreshTable(ident)
-    owned = {loc.rstrip("/") for loc in catalog.created}
-    old = old_location.rstrip("/")
-    if old in owned or old.replace("file:", "", 1) in owned:
-        remove_own_folder(spark, old_location)
+    columns = [(f.name, f.dataType.simpleString()) for f in df.schema]
+    point_table(spark, catalog, target_table, target_path, location, columns, load_id)
 
 
 def rename_into_place(spark: SparkSession, source: str, destination: str) -> None:
@@ -155,11 +188,11 @@ def rename_into_place(spark: SparkSession, source: str, destination: str) -> Non
         fs.mkdirs(dst)
 
 
-def register_table(spark: SparkSession, catalog: Catalog, target_table: str, location: str,
+def register_table(spark: SparkSession, catalog: Catalog, target_table: str, target_path: str, location: str,
                    columns: list[tuple[str, str]], load_id: str) -> None:
     """Create the catalog entry of a table whose files already sit at ``location``."""
     namespace = catalog.namespace(target_table)
-    catalog.ensure_namespace(spark, namespace, location.rsplit("/", 1)[0])
+    catalog.ensure_namespace(spark, namespace, catalog.location(target_path.split("/", 1)[0]))
     ddl = ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
     spark.sql(
         f"CREATE TABLE {catalog.identifier(target_table)} ({ddl}) USING {catalog.fmt} "
@@ -171,65 +204,60 @@ def publish_many(spark: SparkSession, catalog: Catalog, staged: DataFrame, manif
                  incoming: str, replace: bool = False) -> dict[str, str | None]:
     """Publish many tables from staged text rows with few Spark jobs.
 
-    ``staged`` holds ``load_id`` (a partition column) and ``fields``; each
-    manifest entry names a ``load_id``, ``target_table``, ``target_path``
-    and its ``columns`` as (name, type) pairs.  Tables of equal schema are
-    typed and written by one job, partitioned by load id, under
-    ``incoming``; each finished partition folder is then moved to its
-    table's location and the table is registered, which costs no Spark job.
-    With ``replace`` an existing table is repointed to the new folder.
-    Returns an error text, or None, per load id.
+    ``staged`` holds ``load_id``, ``fields`` and ``schema_id`` (a partition
+    column); each manifest entry names a ``load_id``, ``schema_id``,
+    ``target_table``, ``target_path`` and its ``columns`` as (name, type)
+    pairs.  Tables of equal schema are typed and written by one job,
+    partitioned by load, under ``incoming``; each finished folder is then
+    moved below its table's path and registered, which costs no Spark job.
+    Every attempt has folders of its own, so one that was stopped half-way
+    never mixes with the next.  With ``replace`` an existing table is
+    switched to the new rows.  A load that fails does not stop the others:
+    returns an error text, or None, per load id.
     """
+    def taken(entry: dict):
+        def run():
+            if replace or not catalog.exists(spark, entry["target_table"]):
+                return False
+            return "same" if catalog.load_id_of(spark, entry["target_table"]) == entry["load_id"] else "other"
+        return run
+
     errors: dict[str, str | None] = {}
-    todo = []
-    for entry in manifest:
-        exists = catalog.exists(spark, entry["target_table"])
-        if exists and not replace:
-            same = catalog.load_id_of(spark, entry["target_table"]) == entry["load_id"]
-            errors[entry["load_id"]] = None if same else "target_exists"
+    groups: dict[str, list[dict]] = {}
+    for entry, found in zip(manifest, run_parallel([taken(e) for e in manifest])):
+        if found:
+            errors[entry["load_id"]] = None if found == "same" else "target_exists"
         else:
-            todo.append(entry)
-    groups: dict[tuple, list[dict]] = {}
-    for entry in todo:
-        groups.setdefault(tuple(entry["columns"]), []).append(entry)
+            groups.setdefault(entry["schema_id"], []).append(entry)
 
-    def write(group_no: int, columns: tuple, entries: list[dict]):
+    def write(schema_id: str, columns: list[tuple[str, str]]):
         def run():
-            ids = [e["load_id"] for e in entries]
-            rows = staged.filter(F.col("load_id").isin(ids))
-            rows.select("load_id", *typed_columns(list(columns))).write.partitionBy("load_id").mode(
-                "errorifexists").format(catalog.fmt).save(f"{incoming}/{group_no}")
+            try:
+                rows = staged.filter(F.col("schema_id") == schema_id)
+                rows.select(F.col("load_id").alias(LOAD_COLUMN), *typed_columns(columns)).write.partitionBy(
+                    LOAD_COLUMN).mode("errorifexists").format(catalog.fmt).save(f"{incoming}/{schema_id}")
+            except Exception as exc:
+                return f"publish_failed:{exc}"
         return run
 
-    run_parallel([write(i, cols, entries) for i, (cols, entries) in enumerate(groups.items())])
-
-    def place(group_no: int, columns: tuple, e: dict):
+    def place(e: dict):
         def run():
             try:
-                suffix = f"/{e['load_id']}" if replace else ""
-                location = catalog.location(e["target_path"] + suffix)
-                rename_into_place(spark, f"{incoming}/{group_no}/load_id={e['load_id']}", location)
-                catalog.created.add(location)
-                if replace and catalog.exists(spark, e["target_table"]):
-                    ident = catalog.identifier(e["target_table"])
-                    old = spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").filter("col_name = 'Location'").first()["data_type"]
-                    spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
-                    spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ('{LOAD_ID_PROPERTY}' = '{e['load_id']}')")
-                    spark.catalog.refreshTable(ident)
-                    owned = {loc.rstrip("/") for loc in catalog.created}
-                    if old.rstrip("/") in owned or old.rstrip("/").replace("file:", "", 1) in owned:
-                        remove_own_folder(spark, old)
-                else:
-                    register_table(spark, catalog, e["target_table"], location, list(columns), e["load_id"])
-                return None
+                location = catalog.new_location(e["target_path"], e["load_id"])
+                rename_into_place(spark, f"{incoming}/{e['schema_id']}/{LOAD_COLUMN}={e['load_id']}", location)
+                point_table(spark, catalog, e["target_table"], e["target_path"], location, e["columns"], e["load_id"])
             except Exception as exc:
                 return f"publish_failed:{exc}"
         return run
 
-    placements = [(e, place(group_no, columns, e)) for group_no, (columns, entries) in enumerate(groups.items())
-                  for e in entries]
-    for (e, _), err in zip(placements, run_parallel([task for _, task in placements])):
-        errors[e["load_id"]] = err
+    written = run_parallel([write(schema_id, entries[0]["columns"]) for schema_id, entries in groups.items()])
+    ready = []
+    for entries, error in zip(groups.values(), written):
+        if error:
+            errors |= {e["load_id"]: error for e in entries}
+        else:
+            ready += entries
+    errors |= {e["load_id"]: error for e, error in zip(ready, run_parallel([place(e) for e in ready]))}
     remove_own_folder(spark, incoming)
     return errors
 

@@ -97,6 +97,7 @@ def csv_to_parquet_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     job, partitioned by version, so the number of jobs follows the number of
     distinct schemas rather than the number of files.  The parsed files are
     kept partitioned by schema, so each of those jobs reads only its own.
+    Files with a header but no records get a copy of their schema's empty table.
     """
     work = new_work_dir(spark, "staging")
     objects = cf.csv_objects(tables.store_objects(spark, tables_dir))
@@ -110,22 +111,31 @@ def csv_to_parquet_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     files.write.partitionBy("signature").mode("errorifexists").parquet(f"{work}/parsed")
     parsed = spark.read.parquet(f"{work}/parsed")
-    schemas = parsed.filter(F.col("signature").isNotNull()).groupBy("signature").agg(F.first("schema").alias("schema")).collect()
+    schemas = parsed.filter(F.col("signature").isNotNull()).groupBy("signature").agg(
+        F.first("schema").alias("schema"), F.bool_or(F.size("rows") == 0).alias("without_records")).collect()
     root = f"{work}/staged"
 
     def write(row):
         def run():
             columns = [(c["name"], c["type"]) for c in row["schema"]]
-            rows = parsed.filter(F.col("signature") == row["signature"]).select("version_id", F.explode("rows").alias("fields"))
-            (rows.select("version_id", *pub.typed_columns(columns)).write.partitionBy("version_id")
+            files = parsed.filter(F.col("signature") == row["signature"])
+            rows = files.select(F.col("version_id").alias(pub.LOAD_COLUMN), F.explode("rows").alias("fields"))
+            typed_rows = rows.select(pub.LOAD_COLUMN, *pub.typed_columns(columns))
+            folder = f"{root}/{row['signature']}"
+            (typed_rows.write.partitionBy(pub.LOAD_COLUMN)
              .option("compression", "snappy").option("parquet.block.row.count.limit", STAGING_ROW_GROUP)
-             .mode("errorifexists").parquet(f"{root}/{row['signature']}"))
+             .mode("errorifexists").parquet(folder))
+            if row["without_records"]:
+                spark.createDataFrame([], typed_rows.drop(pub.LOAD_COLUMN).schema).write.option(
+                    "compression", "snappy").parquet(f"{folder}/_empty")
+                for file in files.filter(F.size("rows") == 0).select("version_id").toLocalIterator():
+                    pub.copy_folder(spark, f"{folder}/_empty", f"{folder}/{pub.LOAD_COLUMN}={file['version_id']}")
         return run
 
     pub.run_parallel([write(r) for r in schemas])
     staged = F.col("signature").isNotNull()
-    path = F.concat(F.lit(root + "/"), F.col("signature"), F.lit("/version_id="), F.col("version_id"))
-    unstaged = F.concat(F.lit(root + "/failed/version_id="), F.col("version_id"))
+    path = F.concat(F.lit(root + "/"), F.col("signature"), F.lit(f"/{pub.LOAD_COLUMN}="), F.col("version_id"))
+    unstaged = F.concat(F.lit(f"{root}/failed/{pub.LOAD_COLUMN}="), F.col("version_id"))
     return parsed.select(
         "version_id",
         F.when(staged, path).otherwise(unstaged).alias("staging_path"),

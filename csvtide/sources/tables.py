@@ -19,6 +19,7 @@ NOTIFICATIONS = "notifications"
 STORE_OBJECTS = "store_objects"
 STORE_LISTING = "store_listing"
 REGISTER = "register"
+INPUT_PARTITIONS = "csvtide.input.partitions"
 
 NOTIFICATION_SCHEMA = T.StructType(
     [
@@ -37,20 +38,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than that.
+    """Spread rows over ``csvtide.input.partitions`` tasks, if the session sets that.
 
-    A small table stored as one row group is read by a single task, which
-    would leave parsing and decoding on one core.  Large inputs already
-    arrive in many splits and are left alone, so no shuffle is added there.
+    Off by default: large tables arrive in many splits.  A small table stored
+    as one row group is read by a single task, which leaves parsing and
+    decoding on one core; for such tables the setting is worth its shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = int(df.sparkSession.conf.get(INPUT_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``{tables_dir}/{name}.parquet``, spread over the cores."""
+    """Read one Parquet table ``{tables_dir}/{name}.parquet``."""
     return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 

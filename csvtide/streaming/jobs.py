@@ -3,7 +3,8 @@
 Each consumer is a Structured Streaming query with its own checkpoint, so
 consumers progress, fail and restart independently.  Sinks are either the
 exactly-once Parquet file sink or ``foreachBatch`` writers whose output is
-keyed by micro-batch id, so a replayed batch never lands twice.
+keyed by micro-batch id, so a replayed batch never lands twice.  Every
+consumer stops after what is available now unless it is given a trigger.
 """
 
 from __future__ import annotations
@@ -18,20 +19,17 @@ from csvtide.operators import events as ev_ops
 from csvtide.operators import publish as pub
 from csvtide.operators import register as reg
 from csvtide.operators import reports
-from csvtide.streaming.sources import run_to_end
+from csvtide.streaming.sources import consume, run_to_end
 
 
-def decode_to_files(notifications: DataFrame, sink_dir: str, checkpoint: str) -> None:
+def decode_to_files(notifications: DataFrame, sink_dir: str, checkpoint: str, trigger: dict | None = None):
     """Decode every notification into the flat event form; the file sink commits each batch once."""
-    query = (
-        ev_ops.decoded_events(notifications).writeStream.format("parquet")
-        .option("path", sink_dir).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    run_to_end(query)
+    return consume(ev_ops.decoded_events(notifications).writeStream.format("parquet")
+                   .option("path", sink_dir).option("checkpointLocation", checkpoint), trigger)
 
 
-def register_from_stream(spark: SparkSession, notifications: DataFrame, register_table: str, checkpoint: str) -> None:
+def register_from_stream(spark: SparkSession, notifications: DataFrame, register_table: str, checkpoint: str,
+                         trigger: dict | None = None):
     """Keep the register current: each micro-batch appends the eTags it adds.
 
     The register table is the state; it never forgets, and the anti join
@@ -40,11 +38,7 @@ def register_from_stream(spark: SparkSession, notifications: DataFrame, register
     def append(batch: DataFrame, batch_id: int) -> None:
         reg.append_new_etags(spark, ev_ops.decode(batch), register_table)
 
-    query = (
-        notifications.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    run_to_end(query)
+    return consume(notifications.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint), trigger)
 
 
 def fanout(spark: SparkSession, make_stream: Callable[[], DataFrame], consumers: dict[str, Callable[[DataFrame], object]],
@@ -94,7 +88,7 @@ def delivered(spark: SparkSession, work_dir: str, consumers: list[str]) -> DataF
     return out.select("consumer", "delivery_id").dropDuplicates(["consumer", "delivery_id"])
 
 
-def dedup_stream(notifications: DataFrame, sink_table: str, checkpoint: str) -> None:
+def dedup_stream(notifications: DataFrame, sink_table: str, checkpoint: str, trigger: dict | None = None):
     """Collapse copies of a message as a stream whose state never expires.
 
     The aggregate per body digest runs in update mode; each micro-batch
@@ -111,11 +105,8 @@ def dedup_stream(notifications: DataFrame, sink_table: str, checkpoint: str) ->
     def upsert(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, batch, sink_table, ["digest"], batch_id)
 
-    query = (
-        state.writeStream.outputMode("update").foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    run_to_end(query)
+    return consume(state.writeStream.outputMode("update").foreachBatch(upsert)
+                   .option("checkpointLocation", checkpoint), trigger)
 
 
 def upsert_by_key(spark: SparkSession, batch: DataFrame, table_dir: str, keys: list[str], batch_id: int,
@@ -160,7 +151,7 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/{versions[-1]}" if versions else None
 
 
-def latest_per_key_stream(notifications: DataFrame, table_dir: str, checkpoint: str) -> None:
+def latest_per_key_stream(notifications: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None):
     """Keep the newest notified upload of every key, upserted per micro-batch.
 
     A batch's candidates are merged with the stored row of each key by the
@@ -185,8 +176,4 @@ def latest_per_key_stream(notifications: DataFrame, table_dir: str, checkpoint:
         ).select("bucket", "object_key", "b.*", "notices")
         upsert_by_key(spark, per_key, table_dir, ["bucket", "object_key"], batch_id, merge=merge)
 
-    query = (
-        notifications.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    run_to_end(query)
+    return consume(notifications.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint), trigger)

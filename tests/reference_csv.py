@@ -77,6 +77,8 @@ def final_names(header):
         n = normalize(raw) or f"col_{i + 1}"
         if any(f.lower() == n.lower() for f in finals):
             k = sum(1 for b in bases if b.lower() == n.lower()) + 1
+            while any(f.lower() == f"{n}_{k}".lower() for f in finals):
+                k += 1
             finals.append(f"{n}_{k}")
         else:
             finals.append(n)

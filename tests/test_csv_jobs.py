@@ -148,3 +148,20 @@ def test_conformed_types(spark):
         "int", "int", "bigint", "double", "boolean", "date", "timestamp_ntz", "string", "string"]
     row = out.first()
     assert row["h"] == "12.34" and row["i"] == "[1,2]" and row["d"] == 1.5
+
+
+def test_conform_types_writes_converted_tables(spark, tmp_path):
+    spark.sql("SELECT CAST(1.50 AS DECIMAL(10,2)) price, CAST(2 AS SMALLINT) n, X'41' raw").write.parquet(f"{tmp_path}/in/t.parquet")
+    out = cj.conform_types(spark, f"{tmp_path}/in", ["t"], f"{tmp_path}/out").orderBy("position").collect()
+    assert [tuple(r) for r in out] == [("t", 1, "price", "decimal(10,2)", "string"), ("t", 2, "n", "smallint", "int"),
+                                       ("t", 3, "raw", "binary", "string")]
+    assert tuple(spark.read.parquet(f"{tmp_path}/out/t.parquet").first()) == ("1.50", 2, "A")
+
+
+def test_file_of_only_a_byte_order_mark(spark):
+    df = spark.createDataFrame([("v", "b", "v.csv", "e", 3, None, "\ufeff")],
+                               "version_id string, bucket string, object_key string, etag string, size bigint, "
+                               "last_modified timestamp_ntz, body string")
+    parsed = cf.parse_objects(df)
+    assert [tuple(r) for r in cf.infer_types(parsed).collect()] == [("v", 1, "", "string")]
+    assert cf.dialects(parsed).first()["header_fields"] == 1

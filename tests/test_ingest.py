@@ -71,6 +71,61 @@ def test_replace_keeps_latest(spark):
     assert spark.table(catalog.identifier("sales.orders_20")).count() == 1
 
 
+def test_odd_headers_publish_beside_other_loads(spark):
+    objects = objects_frame(spark, [
+        ("A/x/ids.csv", "load_id,_load,version_id\n1,2,3\n"),
+        ("A/x/names.csv", "a,a_2,a\n1,2,3\n"),
+        ("A/x/header.csv", "only,a header\n"),
+        ("A/x/orders.csv", ORDERS),
+    ])
+    catalog, work = catalog_for(spark)
+    out = ingest.backfill(spark, catalog, objects, work_dir=work).collect()
+    assert [(r["status"], r["error"]) for r in out] == [("published", None)] * 4
+    tables = {name: spark.table(catalog.identifier(f"a.{name}_20")) for name in ("ids", "names", "header")}
+    assert tables["ids"].columns == ["load_id", "load", "version_id"]
+    assert tables["names"].columns == ["a", "a_2", "a_3"] and tuple(tables["names"].first()) == (1, 2, 3)
+    assert tables["header"].columns == ["only", "a_header"] and tables["header"].count() == 0
+    assert spark.sql(f"DESCRIBE DATABASE {catalog.namespace('a.x')}").filter(
+        "info_name = 'Location'").first()["info_value"].endswith("/catalog/a")
+
+
+def test_failed_publish_is_reported_and_others_go_on(spark):
+    rows = [("A/x/one.csv", ORDERS), ("B/x/two.csv", ORDERS)]
+    catalog, work = catalog_for(spark)
+    blocked, fs = pub.hadoop_path(spark, catalog.location("a"))
+    fs.create(blocked).close()  # a file where the first table's folder should be
+    schema = "delivery_id bigint, exchange string, routing_key string, received_at timestamp_ntz, redelivered boolean, body string"
+    sent = [message(i, key, md5(body)) for i, (key, body) in enumerate([*rows, rows[0]])]
+    out = ingest.ingest_notifications(spark, catalog, spark.createDataFrame(sent, schema), objects_frame(spark, rows),
+                                      work_dir=work).orderBy("delivery_id").collect()
+    assert [r["status"] for r in out] == ["failed", "published", "failed"]
+    assert [bool(r["error"]) for r in out] == [True, False, True]
+
+
+def test_leftovers_and_nested_folders_do_not_mix(spark):
+    """Files of a stopped attempt, or of a table below another's path, stay out of a table."""
+    catalog, _ = catalog_for(spark)
+    one, two = spark.sql("SELECT 1 AS a"), spark.sql("SELECT 2 AS a")
+    two.write.parquet(catalog.new_location("s/orders", "load1"))  # written, never registered
+    pub.replace_table(spark, catalog, two, "s.jan", "s/orders/jan", "load2")
+    pub.replace_table(spark, catalog, one, "s.orders", "s/orders", "load1")
+    assert [tuple(r) for r in spark.table(catalog.identifier("s.orders")).collect()] == [(1,)]
+    assert [tuple(r) for r in spark.table(catalog.identifier("s.jan")).collect()] == [(2,)]
+
+
+def test_refresh_with_other_columns(spark):
+    catalog, work = catalog_for(spark)
+    old = objects_frame(spark, [("SALES/jan/orders.csv", ORDERS)])
+    ingest.replace_latest(spark, catalog, old, work_dir=f"{work}/1").collect()
+    ident = catalog.identifier("sales.orders_20")
+    before = pub.table_location(spark, ident)
+    new = objects_frame(spark, [("SALES/jan/orders.csv", "id,note\nx1,hello\n")])
+    ingest.replace_latest(spark, catalog, new, work_dir=f"{work}/2").collect()
+    assert spark.table(ident).columns == ["id", "note"]
+    assert [tuple(r) for r in spark.table(ident).collect()] == [("x1", "hello")]
+    assert not pub.path_exists(spark, before)
+
+
 def message(i, key, etag):
     """A made-up notification for the tests."""
     record = {"eventName": "s3:ObjectCreated:Put", "eventTime": "2026-03-01T00:00:00.000Z",
