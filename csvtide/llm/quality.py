@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from csvtide.operators.frames import materialize
 from csvtide.session import cut_lineage
 
-SPACE = " \t\n\x0b\x0c\r"
 WINDOW = 5
 MIN_WORDS = 10
 REPEAT_PERCENT = 20
@@ -36,18 +35,25 @@ BROADCAST_BYTES = 32 << 20
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
+def single_spaced(text: Column) -> Column:
+    """The text with every run of white space made one blank, and none at its ends.
+
+    The pattern skips blanks that stay as they are, which is nearly all white space."""
+    return F.trim(F.regexp_replace(text, "[ \\t-\\r]{2,}|[\\t-\\r]", " "))
+
+
 def words_of(text: Column) -> Column:
-    trimmed = F.btrim(text, F.lit(SPACE))
-    return F.when(F.length(trimmed) > 0, F.split(trimmed, "[ \\t-\\r]+")).otherwise(F.array().cast("array<string>"))
+    spaced = single_spaced(text)
+    return F.when(F.length(spaced) > 0, F.split(spaced, " ")).otherwise(F.array().cast("array<string>"))
 
 
 def lines_of(text: Column) -> Column:
     """The lines that hold a word."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACE))) > 0)
+    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike("[^ \\t-\\r]"))
 
 
 def line_key(line: Column) -> Column:
-    return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(SPACE)), "[ \\t-\\r]+", " ")))
+    return F.xxhash64(F.lower(single_spaced(line)))
 
 
 def with_text_statistics(docs: DataFrame) -> DataFrame:
@@ -55,9 +61,12 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = materialize(docs, __words=words_of(text), __lines=lines_of(text))
     words, n = F.col("__words"), F.size("__words")
-    window = lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]).alias("hash"), i.alias("at"))
     starts = F.when(n >= WINDOW, F.sequence(F.lit(0), n - WINDOW)).otherwise(F.array().cast("array<int>"))
-    found = materialize(found, __windows=F.sort_array(F.transform(starts, window)))
+    found = materialize(found, __hashes=F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])))
+    # Most texts repeat no window, which is quicker to see than to sort.
+    none = F.size(F.array_distinct("__hashes")) == F.size("__hashes")
+    sorted_windows = F.sort_array(F.transform("__hashes", lambda window, i: F.struct(window.alias("hash"), i.alias("at"))))
+    found = materialize(found, __windows=F.when(none, F.array().cast("array<struct<hash: bigint, at: int>>")).otherwise(sorted_windows))
     # Equal windows now stand side by side; those with an equal neighbour are repeated.
     windows = F.col("__windows")
     near = lambda w, i, step: F.coalesce(F.get(windows, i + step)["hash"] == w["hash"], F.lit(False))
@@ -76,7 +85,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("bigint").alias("n_dup_lines"),
         covered.alias("n_repeat_words"),
     )
-    return materialize(found, __stats=stats).drop("__windows", "__words")
+    return materialize(found, __stats=stats).drop("__windows", "__hashes", "__words")
 
 
 def boilerplate_lines(docs: DataFrame, share: float = LINE_SHARE, at_least: int = LINE_DOCS) -> DataFrame:
@@ -86,9 +95,12 @@ def boilerplate_lines(docs: DataFrame, share: float = LINE_SHARE, at_least: int
     host's documents, so a host has at most its mean lines per document
     divided by that share.
     """
-    lines = materialize(docs.select("source", "text"), lines=lines_of(F.col("text")))
-    longest = F.array_max(F.transform("lines", lambda line: F.struct(F.length(line), line_key(line).alias("key"))))["key"]
-    keyed = materialize(lines, identity=longest, keys=F.array_distinct(F.transform("lines", line_key)))
+    # White space within lines is evened out as in line_key, but for all lines of a text at once.
+    evened = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), "[ \\t\\x0B-\\r]{2,}|[\\t\\x0B-\\r]", " ")
+    lines = F.filter(F.transform(F.split(evened, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    sized = F.transform(lines, lambda line: F.struct(F.length(line), F.xxhash64(line).alias("key")))
+    keyed = materialize(docs.select("source", "text"), lines=sized).select(
+        "source", F.array_max("lines")["key"].alias("identity"), F.array_distinct("lines.key").alias("keys"))
     # The row without a line key stands for the document itself.
     seen = keyed.select("source", "identity", F.explode(F.array_append("keys", F.lit(None).cast("bigint"))).alias("key")).distinct()
     counts = seen.groupBy("source", "key").agg(F.count(F.lit(1)).alias("documents"))
