@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from csvtide.functions import names as nm
 from csvtide.operators import csvfiles as cf
 from csvtide.operators import publish as pub
+from csvtide.operators import reconcile
 from csvtide.plans import ingest
 from csvtide.session import new_work_dir, run_tag
 from csvtide.sources import tables
@@ -47,6 +48,43 @@ def stream_ingest_folder_versions(spark: SparkSession, tables_dir: str) -> DataF
     return run_ingest_stream(spark, tables_dir, folder_version=True).outcomes()
 
 
+def recover_missed_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream all notifications, then load the stored objects that none of them named; one row per such version."""
+    catalog, work = fresh_catalog(spark, "recover")
+    objects, inbox = tables.store_objects(spark, tables_dir), f"{work}/inbox"
+    tables.notifications(spark, tables_dir).write.parquet(inbox)
+    stream = IngestStream(spark, catalog, objects, f"{work}/stream", folder_version=True)
+    stream.run(notification_stream(spark, inbox, glob="*.parquet"))
+    return replay_missed(spark, stream, objects, inbox)
+
+
+def replay_missed(spark: SparkSession, stream: IngestStream, objects: DataFrame, inbox: str) -> DataFrame:
+    """Send a notification to ``inbox`` for every stored CSV version that the stream's log lacks, and load them.
+
+    The messages follow upload order and have delivery numbers above all
+    earlier ones.  Their outcomes join the log, so a second call finds nothing.
+    """
+    log, key = stream.outcomes(), ["bucket", "object_key", "etag"]
+    seen = log.select(*[F.col(c).alias(f"_{c}") for c in key]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+    missed = cf.csv_objects(objects, exact_case=True).select("version_id", "last_modified", *key).dropDuplicates(["version_id"]).join(
+        seen, same, "left_anti")
+    last = log.agg(F.max("delivery_id")).first()[0] or 0
+    message = reconcile.notification_message(F.col("bucket"), F.col("object_key"), F.col("etag"), F.col("last_modified"))
+    path = f"{new_work_dir(spark, 'replays')}/sent"
+    missed.orderBy("last_modified", "version_id").select(
+        "version_id", *key, (F.monotonically_increasing_id() + last + 1).alias("delivery_id"), F.lit("objstore").alias("exchange"),
+        F.concat("bucket", F.lit("/"), "object_key").alias("routing_key"), F.col("last_modified").alias("received_at"),
+        F.lit(False).alias("redelivered"), message.alias("body"),
+    ).write.parquet(path)
+    sent = spark.read.parquet(path)
+    sent.select(*tables.NOTIFICATION_SCHEMA.names).write.mode("append").parquet(inbox)
+    stream.run(notification_stream(spark, inbox, glob="*.parquet"))
+    target = F.when(F.col("status") != ingest.STATUS_REJECTED, F.col("target_table"))
+    return sent.select("version_id", "delivery_id", *key).join(
+        stream.outcomes().select("delivery_id", target.alias("target_table"), "status", "row_count"), "delivery_id").drop("delivery_id")
+
+
 def table_published_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One notice per table the ingestion stream published, written after its commit."""
     return run_ingest_stream(spark, tables_dir).notices()
