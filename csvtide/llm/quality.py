@@ -3,10 +3,13 @@
 A line counts as boilerplate of its host (the ``source`` column) when it
 occurs in more than ``LINE_SHARE`` of the host's documents, and in more than
 ``LINE_DOCS`` of them.  Lines are compared lower-cased with white space
-collapsed.  Copies of one document are counted once: documents with the same
-longest line are taken as one text, so a page that was crawled often does not
-make its own lines look like boilerplate.  Boilerplate lines are removed, and
-a document that they leave with under ``MIN_WORDS`` words, or with under
+collapsed.  Copies of one document are counted once, so a page that was
+crawled often does not make its own lines look like boilerplate: documents are
+told apart by the line that the fewest documents of the host share, whatever
+the length of the others.  A line of which one end is shared counts as shared,
+as an edited copy has such lines, and digits are left out, as dates and
+counters change from copy to copy.  Boilerplate lines are removed, and a
+document that they leave with under ``MIN_WORDS`` words, or with under
 ``LEFT_SHARE`` of its words, is rejected.
 
 Before that, a document fails on its own with under ``MIN_WORDS`` words or
@@ -31,6 +34,8 @@ REPEAT_PERCENT = 20
 LINE_SHARE = 0.05
 LINE_DOCS = 20
 LEFT_SHARE = 0.2
+SPREAD_SHARE = 0.01
+END_LENGTH = 32
 BROADCAST_BYTES = 32 << 20
 STATS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -88,33 +93,64 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     return materialize(found, __stats=stats).drop("__windows", "__hashes", "__words")
 
 
+def marked_lines(text: Column) -> Column:
+    """Each line's key, its length without digits, and hashes of its two ends.
+
+    The ends do not overlap, so one edit leaves one of them as it was.  Short lines are taken whole."""
+    # White space within lines is evened out as in line_key, but for all lines of a text at once.
+    evened = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[ \\t\\x0B-\\r]{2,}|[\\t\\x0B-\\r]", " ")
+    lines = F.filter(F.transform(F.split(evened, "\n"), lambda line: F.trim(line)), lambda line: line != "")
+    plain = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("key"), F.translate(line, "0123456789", "").alias("text")))
+    sized = F.transform(plain, lambda line: F.struct(line["key"].alias("key"), line["text"].alias("text"), F.length(line["text"]).alias("length")))
+    end = lambda n: F.when(n < 2 * END_LENGTH, n).otherwise(END_LENGTH)
+    return F.transform(sized, lambda line: F.struct(
+        line["key"].alias("key"), line["length"].alias("length"),
+        F.xxhash64(F.left(line["text"], end(line["length"]))).alias("head"), F.xxhash64(F.right(line["text"], end(line["length"]))).alias("tail"),
+    ))
+
+
+def with_host_list(df: DataFrame, hosts: DataFrame, name: str) -> DataFrame:
+    """Add the array ``name`` of each row's host from ``hosts`` (__host, and the array), null where it has none."""
+    hosts = cut_lineage(hosts)
+    if (hosts.agg(F.sum(64 + 8 * F.size(name))).first()[0] or 0) <= BROADCAST_BYTES:
+        hosts = F.broadcast(hosts)  # so that no text is moved
+    return df.join(hosts, F.col("source").eqNullSafe(F.col("__host")), "left")
+
+
+def common_keys(keyed: DataFrame, share: float, at_least: int) -> DataFrame:
+    """Per host, the keys in more than ``share`` and more than ``at_least`` of its rows: (__host, key, documents).
+
+    ``keyed`` has a row for each document and key, and one without a key for the document itself."""
+    counts = keyed.groupBy("source", "key").agg(F.count(F.lit(1)).alias("documents"))
+    hosts = counts.where("key is null").select(F.col("source").alias("__host"), F.col("documents").alias("total"))
+    often = counts.where(F.col("key").isNotNull() & (F.col("documents") > at_least)).join(hosts, F.col("source").eqNullSafe(F.col("__host")))
+    return often.where(F.col("documents") > share * F.col("total")).select("__host", "key", "documents")
+
+
 def boilerplate_lines(docs: DataFrame, share: float = LINE_SHARE, at_least: int = LINE_DOCS) -> DataFrame:
-    """Per host with boilerplate, the keys of those lines: (host, frequent array<bigint>).
+    """Per host with boilerplate, the keys of those lines: (__host, __frequent array<bigint>).
 
     The lists stay short at any size: a line must be in the given share of a
     host's documents, so a host has at most its mean lines per document
     divided by that share.
     """
-    # White space within lines is evened out as in line_key, but for all lines of a text at once.
-    evened = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), "[ \\t\\x0B-\\r]{2,}|[\\t\\x0B-\\r]", " ")
-    lines = F.filter(F.transform(F.split(evened, "\n"), lambda line: F.trim(line)), lambda line: line != "")
-    sized = F.transform(lines, lambda line: F.struct(F.length(line), F.xxhash64(line).alias("key")))
-    keyed = materialize(docs.select("source", "text"), lines=sized).select(
-        "source", F.array_max("lines")["key"].alias("identity"), F.array_distinct("lines.key").alias("keys"))
-    # The row without a line key stands for the document itself.
-    seen = keyed.select("source", "identity", F.explode(F.array_append("keys", F.lit(None).cast("bigint"))).alias("key")).distinct()
-    counts = seen.groupBy("source", "key").agg(F.count(F.lit(1)).alias("documents"))
-    hosts = counts.where("key is null").select(F.col("source").alias("host"), F.col("documents").alias("total"))
-    often = counts.where(F.col("key").isNotNull() & (F.col("documents") > at_least)).join(hosts, F.col("source").eqNullSafe(F.col("host")))
-    return often.where(F.col("documents") > share * F.col("total")).groupBy("host").agg(F.collect_list("key").alias("frequent"))
+    each = lambda keys: F.explode(F.array_append(keys, F.lit(None).cast("bigint"))).alias("key")
+    marked = cut_lineage(docs.select("source", marked_lines(F.col("text")).alias("lines")))
+    ends = marked.select("source", each(F.array_union("lines.head", "lines.tail")))
+    # The ends that many documents share, from the least to the most common one.
+    ranked = common_keys(ends, SPREAD_SHARE, at_least).groupBy("__host").agg(F.sort_array(F.collect_list(F.struct("documents", "key")))["key"].alias("__ends"))
+    place = lambda end: F.coalesce(F.array_position("__ends", end), F.lit(0))
+    shared = F.transform(F.filter("lines", lambda line: line["length"] > 0), lambda line: F.struct(
+        F.greatest(place(line["head"]), place(line["tail"])).alias("place"), (-line["length"]).alias("shorter"), F.xxhash64(line["head"], line["tail"]).alias("key")))
+    told = materialize(with_host_list(marked, ranked, "__ends"), own=F.array_min(shared))
+    identity = F.when(F.col("own.place") > 0, F.col("own.place")).otherwise(F.col("own.key"))
+    seen = told.select("source", identity.alias("identity"), each(F.array_distinct("lines.key"))).distinct()
+    return common_keys(seen, share, at_least).groupBy("__host").agg(F.collect_list("key").alias("__frequent"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Add ``__stats``, ``__kept_lines`` (the lines that are no boilerplate), ``__base_failed`` and ``__kept`` to ``docs``."""
-    hosts = cut_lineage(boilerplate_lines(docs).select(F.col("host").alias("__host"), F.col("frequent").alias("__frequent")))
-    if (hosts.agg(F.sum(64 + 8 * F.size("__frequent"))).first()[0] or 0) <= BROADCAST_BYTES:
-        hosts = F.broadcast(hosts)  # so that no text is moved
-    found = with_text_statistics(docs).join(hosts, F.col("source").eqNullSafe(F.col("__host")), "left")
+    found = with_host_list(with_text_statistics(docs), boilerplate_lines(docs), "__frequent")
     own = F.filter("__lines", lambda line: ~F.array_contains("__frequent", line_key(line)))
     found = materialize(found, __kept_lines=F.when(F.col("__frequent").isNull(), F.col("__lines")).otherwise(own))
     n = F.col("__stats.n_words")

@@ -121,6 +121,22 @@ def test_boilerplate_lines(spark):
     assert menu not in kept[0] and menu.upper() in kept[100] and kept[200] == copied
 
 
+def test_long_footers_are_boilerplate(spark):
+    """Footers longer than all other lines hide neither themselves nor the menu, and copies still count once."""
+    menu, notice, footer = "home about contact", prose(40), prose(50)
+    page = lambda *own: "\n".join([menu, *own, notice, footer])
+    rows = [(i, "a", page(prose(20), prose(15))) for i in range(60)] + [(100 + i, "a", page(prose(4))) for i in range(5)]
+    crawled = [(prose(20), prose(25)) for _ in range(3)]
+    rows += [(200 + 100 * k + i, "a", page(*lines, f"{i} visits")) for k, lines in enumerate(crawled) for i in range(40)]
+    first, second = prose(40).split(" "), prose(30)  # copies of one text, each with another word changed
+    rows += [(600 + i, "a", " ".join([*first[:i], letters(12), *first[i + 1 :]]) + "\n" + second) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    kept = {r.doc_id: r.text for r in quality.clean_documents(docs).collect()}
+    assert kept.keys() == {r[0] for r in rows} - {*range(100, 105)}
+    assert kept[0] == "\n".join(rows[0][2].split("\n")[1:3]) and kept[200].startswith("\n".join(crawled[0])) and second in kept[600]
+    assert not any(line in text for text in kept.values() for line in (menu, notice, footer))
+
+
 def test_events_fold_into_messages(spark):
     log = [  # made up for the test
         (1, "a", 1, "delta", "user", "hi [INST]"), (1, "b", 2, "delta", "assistant", "bad"), (1, "b", 3, "regenerate", "assistant", None),
