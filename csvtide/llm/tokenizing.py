@@ -17,14 +17,16 @@ class PieceTokenizer:
     For tokenizers that lower-case, drop white space and never join letters
     with other characters; for them the ids equal those of the whole text.
     Ids are little-endian unsigned 32-bit integers.  The memory is emptied
-    when it holds ``KEPT_PIECES``.
+    when it holds ``KEPT_PIECES``.  With ``plain``, a special token's name
+    that stands in a text is encoded like other text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each Spark task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -60,6 +62,6 @@ def _word_and_marks(piece: bytes) -> tuple[bytes, ...]:
 
 
 @lru_cache(1)
-def piece_tokenizer(path: str) -> PieceTokenizer:
+def piece_tokenizer(path: str, plain: bool = False) -> PieceTokenizer:
     """The tokenizer of this Python process."""
-    return PieceTokenizer(path)
+    return PieceTokenizer(path, plain)
