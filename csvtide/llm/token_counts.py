@@ -43,12 +43,16 @@ def document_lengths(blocks: DataFrame, end_id: int, id_bytes: int = 4) -> DataF
     found = blocks.select("file", "block", "ids").mapInArrow(find_ends, "file bigint, block bigint, length bigint, ends array<bigint>")
     found = cut_lineage(found.dropDuplicates(["file", "block"]))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    placed = found.withColumn("at", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    last_end = F.when(F.size("ends") > 0, F.col("at") + F.element_at("ends", -1))
-    joined = placed.withColumns({
-        "open": F.coalesce(F.max(last_end).over(before), F.lit(0)),
-        "document": F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)),
-    })
+    rows = found.select("file", "block", "length", F.size("ends").alias("n_ends"), F.try_element_at("ends", F.lit(-1)).alias("last"))
+    placed = rows.withColumn("at", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    last_end = F.col("at") + F.col("last")
+    opened = placed.select(
+        F.col("file").alias("in_file"), F.col("block").alias("in_block"), "at",
+        F.coalesce(F.max(last_end).over(before), F.lit(0)).alias("open"),
+        F.coalesce(F.sum("n_ends").over(before), F.lit(0)).alias("document"),
+    )
+    # The end positions themselves stay out of the running sums, which one task makes for each file.
+    joined = found.join(opened, F.col("file").eqNullSafe(F.col("in_file")) & F.col("block").eqNullSafe(F.col("in_block")))
     ends = joined.select("file", "document", "open", F.transform("ends", lambda e: F.col("at") + e).alias("ends"))
     closed = ends.select("file", "document", "open", "ends", F.posexplode("ends").alias("i", "end")).select(
         "file",
@@ -58,7 +62,7 @@ def document_lengths(blocks: DataFrame, end_id: int, id_bytes: int = 4) -> DataF
         F.lit(True).alias("closed"),
     )
     totals = placed.groupBy("file").agg(
-        F.sum(F.size("ends")).alias("document"), F.coalesce(F.max(last_end), F.lit(0)).alias("start"), F.sum("length").alias("end")
+        F.sum("n_ends").alias("document"), F.coalesce(F.max(last_end), F.lit(0)).alias("start"), F.sum("length").alias("end")
     )
     unclosed = totals.where("end > start").select("file", "document", "start", "end", F.lit(False).alias("closed"))
     return closed.unionAll(unclosed).select("file", "document", "start", (F.col("end") - F.col("start")).alias("n_tokens"), "closed")

@@ -1,5 +1,7 @@
 """Operators on small rows that each test makes up, odd ones included."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +169,13 @@ def test_documents_in_flat_blocks(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_running_sums_carry_no_end_positions(spark, capsys):
+    blocks = spark.createDataFrame([(0, 0, b"\1\0\0\0")], "file bigint, block bigint, ids binary")
+    token_counts.document_lengths(blocks, 1).explain("formatted")
+    inputs = re.findall(r"\) Window\s*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert inputs and not any(re.search(r"\bends#", columns) for columns in inputs)
+
+
 def test_packing_keeps_all_limits():
     limits = packing.Limits(tokens=100, segments=4, loss_tokens=50)
     packer, needs = packing.Packer(limits, waiting=20), {i: (int(RANDOM.integers(1, 300)), int(RANDOM.integers(0, 60))) for i in range(300)}
