@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from csvtide.llm import chat, decontaminate, language, lm, packing, quality, simhash, suffixes, token_files
+from csvtide.llm import (
+    chat, decontaminate, language, lm, manifest, packing, page_text, quality, simhash, suffixes, token_files, whitening,
+)
 from csvtide.llm.rows import read
 from csvtide.session import new_work_dir
 
@@ -99,3 +101,28 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens"),
         "base_score", "score",
     )
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in the corpus manifest, and whether a copy, of which some were tampered with, still fits it."""
+    docs, columns = read(spark, tables_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    changed = manifest.row_digest(*[F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns])
+    found = manifest.prove_rows(docs.withColumn("copy", F.when(tampered, changed)), columns, keep=("copy",))
+    proof = F.zip_with("before", "after", lambda left, right: F.concat(left, right))
+    folded = manifest.fold(F.coalesce("copy", "leaf"), F.col("before"), F.col("after"))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(proof, "").cast("binary"), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, each different one fitted once."""
+    found = whitening.whiten(read(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read(spark, tables_dir, "pages")
+    return pages.select("page_id", "url", page_text.main_text(spark, "html").alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
