@@ -24,15 +24,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from csvtide.llm.tokenizing import piece_tokenizer
 
 WAITING = 512
 PIECE = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
-    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()),
+    ("prompt_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()),
 ])
-PIECE_TYPE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
+PIECE_TYPE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, prompt_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 2048
-    segments: int = 128
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
@@ -95,9 +96,13 @@ class Packer:
             yield self.take(most if total >= most else 1 << total.bit_length() - 1)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits(), prompt: str | None = None) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), end each with ``end_id`` and pack them; one row per piece.
 
+    For instruction data, ``prompt`` names the column with the text that comes
+    before the answer in ``text``: its tokens, the document's first
+    ``prompt_tokens``, bear no loss.
+
     ``start`` counts the document's ids before the piece, ``offset`` the
     sequence's; ``ids`` are little-endian unsigned 32-bit integers.
     """
@@ -108,18 +113,19 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
 
         def rows(pieces: list[tuple[tuple, int, int]]) -> Iterator[dict]:
             offset = 0
-            for (doc_id, ids), start, length in pieces:
+            for (doc_id, ids, asked), start, length in pieces:
                 yield {
-                    "doc_id": doc_id, "start": start, "length": length, "doc_tokens": len(ids) // 4, "sequence_id": sequence,
-                    "offset": offset, "ids": ids[4 * start : 4 * (start + length)],
+                    "doc_id": doc_id, "start": start, "length": length, "doc_tokens": len(ids) // 4, "prompt_tokens": asked,
+                    "sequence_id": sequence, "offset": offset, "ids": ids[4 * start : 4 * (start + length)],
                 }
                 offset += length
 
         ready: list[dict] = []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encoder.encode(text) + end
-                packer.add((doc_id, ids), len(ids) // 4)
+            for doc_id, question, text in zip(*[batch[name].to_pylist() for name in ("doc_id", "question", "text")]):
+                asked = encoder.encode(question)
+                ids = asked + encoder.encode(text) + end
+                packer.add((doc_id, ids, len(asked) // 4), len(ids) // 4, len(asked) // 4)
                 while packer.full():
                     ready.extend(rows(packer.take()))
                     sequence += 1
@@ -134,4 +140,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits
                 ready = []
         yield pa.RecordBatch.from_pylist(ready, PIECE)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECE_TYPE)
+    question = F.col(prompt) if prompt else F.lit(None)
+    return docs.select("doc_id", question.cast("string").alias("question"), "text").mapInArrow(pack, PIECE_TYPE)
