@@ -76,6 +76,21 @@ def typed_value(type_name: str, v: Column) -> Column:
     return v.cast(SPARK_TYPES[type_name])
 
 
+def typed_sql(type_name: str, value: str) -> str:
+    """:func:`typed_value` as SQL text, for views; ``value`` is the SQL of a text column."""
+    if type_name == "string":
+        return value
+    if type_name == "boolean":
+        return f"lower({value}) = 'true'"
+    if type_name != "timestamp_ntz":
+        return f"CAST({value} AS {type_name})"
+    zone = "'([+-][0-9]{2}):([0-9]{2})$'"
+    # An offset reads as a signed number like -0330, hours and minutes alike signed.
+    offset = f"try_cast(replace(regexp_extract({value}, {zone}, 0), ':', '') AS INT)"
+    local = f"CAST(regexp_replace({value}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP_NTZ)"
+    return f"timestampadd(MINUTE, -coalesce({offset} DIV 100 * 60 + {offset} % 100, 0), {local})"
+
+
 def canonical_text(type_name: Column, v: Column) -> Column:
     """Text of the typed value, so equal typed values have equal text."""
     return (
