@@ -70,10 +70,14 @@ def parse_body(body: Column) -> Column:
 def is_json(body: Column) -> Column:
     """True when the body is one JSON value with nothing after it.
 
-    The typed parse stops at the end of the first value; as the only element
-    of an array, a value followed by other text is an error.
+    A parse stops at the end of the first value.  So the body is parsed as the
+    only element of an array and as the only field of an object: text after it
+    can close one of the two early, but not both.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    strict = {"allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    field = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), f"value string, {CORRUPT} string", strict | {"columnNameOfCorruptRecord": CORRUPT})
+    return F.coalesce((F.size(element) == 1) & field[CORRUPT].isNull(), F.lit(False))
 
 
 def slash_decoded(key: Column) -> Column:

@@ -3,9 +3,10 @@
 Targets are named ``{dataset}.{table}``; each dataset is a namespace whose
 location is a folder under the catalog root, and each load's files have a
 folder of their own below the table's path.  Publishing creates a table once and fails if it already
-exists; replacing writes the new rows to a fresh folder, then switches the
-table to it, so readers never see a half-written table.  Every table records the
-load that produced it as a table property, which lets a replayed load
+exists; replacing writes the new rows to a fresh folder, registers them as a
+version of their own and makes the table a view of it in one statement, so
+readers always find the table and never see it half-written.  Every table records
+the load that produced it as a table property, which lets a replayed load
 recognise its own finished work.
 
 Many small tables each need their own write; independent writes are
@@ -25,6 +26,7 @@ from csvtide.functions import csvtext as ct
 from csvtide.functions import typerules as tr
 
 LOAD_ID_PROPERTY = "csvtide.load_id"
+VERSION_PROPERTY, PREVIOUS_PROPERTY = "csvtide.version", "csvtide.previous_version"
 # Partition column of written loads; no column name made from a header starts with "_".
 LOAD_COLUMN = "_load"
 PUBLISH_THREADS = 8
@@ -65,10 +67,11 @@ class Catalog:
         namespace, table = target_table.split(".", 1)
         return spark.catalog.tableExists(f"`{self.prefix + namespace.lower()}`.`{table.lower()}`")
 
+    def properties(self, spark: SparkSession, target_table: str) -> dict[str, str]:
+        return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.identifier(target_table)}").collect()}
+
     def load_id_of(self, spark: SparkSession, target_table: str) -> str | None:
-        rows = spark.sql(f"SHOW TBLPROPERTIES {self.identifier(target_table)}").collect()
-        props = {r["key"]: r["value"] for r in rows}
-        return props.get(LOAD_ID_PROPERTY)
+        return self.properties(spark, target_table).get(LOAD_ID_PROPERTY)
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -134,29 +137,33 @@ def table_location(spark: SparkSession, ident: str) -> str:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {ident}").filter("col_name = 'Location'").first()["data_type"]
 
 
-def point_table(spark: SparkSession, catalog: Catalog, target_table: str, target_path: str, location: str,
-                columns: list[tuple[str, str]], load_id: str) -> None:
-    """Make ``target_table`` the finished files at ``location``, with the given (name, type) columns.
+def switch_table(spark: SparkSession, catalog: Catalog, target_table: str, target_path: str, location: str,
+                 columns: list[tuple[str, str]], load_id: str) -> None:
+    """Make ``target_table`` show the finished files at ``location``, with the given (name, type) columns.
 
-    A new table is registered over the files.  An existing table of the same
-    columns is repointed in one step; one whose columns changed is registered
-    anew, because a repointed table keeps its old columns.  The replaced
-    folder is removed when this catalog wrote it during the same run; older
-    data is left for its owner.
+    The files become a table of their own, and the target a view of it, which
+    is switched in one statement also when columns change.  The version before
+    stays until the next switch, for readers that have begun with it; then its
+    files are removed if this catalog wrote them during the same run, and left to
+    their owner otherwise.  A target that was published as a plain table is
+    dropped first, so only its first replacement leaves a moment without it.
     """
-    ident = catalog.identifier(target_table)
-    old = table_location(spark, ident) if catalog.exists(spark, target_table) else None
-    if old and [(f.name, f.dataType.simpleString()) for f in spark.table(ident).schema] == list(columns):
-        spark.sql(f"ALTER TABLE {ident} SET LOCATION '{location}'")
-        spark.sql(f"ALTER TABLE {ident} SET TBLPROPERTIES ('{LOAD_ID_PROPERTY}' = '{load_id}')")
-        spark.catalog.refreshTable(ident)
-    else:
-        if old:  # the table's files stay: its location was given explicitly
-            spark.sql(f"DROP TABLE {ident}")
-        register_table(spark, catalog, target_table, target_path, location, columns, load_id)
+    namespace, name = target_table.split(".", 1)
+    version = f"{namespace}._{name}_{uuid.uuid4().hex[:8]}"
+    register_table(spark, catalog, version, target_path, location, columns, load_id)
     catalog.created.add(qualified(spark, location))
-    if old and qualified(spark, old) in catalog.created:
-        remove_own_folder(spark, old)
+    known = catalog.properties(spark, target_table) if catalog.exists(spark, target_table) else {VERSION_PROPERTY: ""}
+    if VERSION_PROPERTY not in known:  # the table's files stay: its location was given explicitly
+        spark.sql(f"DROP TABLE {catalog.identifier(target_table)}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {catalog.identifier(target_table)} TBLPROPERTIES ('{LOAD_ID_PROPERTY}' = '{load_id}', "
+        f"'{VERSION_PROPERTY}' = '{version}', '{PREVIOUS_PROPERTY}' = '{known.get(VERSION_PROPERTY, '')}') AS SELECT * FROM {catalog.identifier(version)}")
+    outdated = known.get(PREVIOUS_PROPERTY)
+    if outdated:
+        folder = table_location(spark, catalog.identifier(outdated))
+        spark.sql(f"DROP TABLE {catalog.identifier(outdated)}")
+        if qualified(spark, folder) in catalog.created:
+            remove_own_folder(spark, folder)
 
 
 def replace_table(spark: SparkSession, catalog: Catalog, df: DataFrame, target_table: str, target_path: str,
@@ -171,7 +178,7 @@ def replace_table(spark: SparkSession, catalog: Catalog, df: DataFrame, target_t
     location = catalog.new_location(target_path, load_id)
     df.write.format(catalog.fmt).mode("errorifexists").save(location)
     columns = [(f.name, f.dataType.simpleString()) for f in df.schema]
-    point_table(spark, catalog, target_table, target_path, location, columns, load_id)
+    switch_table(spark, catalog, target_table, target_path, location, columns, load_id)
 
 
 def rename_into_place(spark: SparkSession, source: str, destination: str) -> None:
@@ -245,7 +252,8 @@ def publish_many(spark: SparkSession, catalog: Catalog, staged: DataFrame, manif
             try:
                 location = catalog.new_location(e["target_path"], e["load_id"])
                 rename_into_place(spark, f"{incoming}/{e['schema_id']}/{LOAD_COLUMN}={e['load_id']}", location)
-                point_table(spark, catalog, e["target_table"], e["target_path"], location, e["columns"], e["load_id"])
+                publish = switch_table if replace else register_table
+                publish(spark, catalog, e["target_table"], e["target_path"], location, e["columns"], e["load_id"])
             except Exception as exc:
                 return f"publish_failed:{exc}"
         return run

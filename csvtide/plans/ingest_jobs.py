@@ -72,11 +72,7 @@ def replay_missed(spark: SparkSession, stream: IngestStream, objects: DataFrame,
     last = log.agg(F.max("delivery_id")).first()[0] or 0
     message = reconcile.notification_message(F.col("bucket"), F.col("object_key"), F.col("etag"), F.col("last_modified"))
     path = f"{new_work_dir(spark, 'replays')}/sent"
-    missed.orderBy("last_modified", "version_id").select(
-        "version_id", *key, (F.monotonically_increasing_id() + last + 1).alias("delivery_id"), F.lit("objstore").alias("exchange"),
-        F.concat("bucket", F.lit("/"), "object_key").alias("routing_key"), F.col("last_modified").alias("received_at"),
-        F.lit(False).alias("redelivered"), message.alias("body"),
-    ).write.parquet(path)
+    reconcile.as_deliveries(missed.withColumn("message", message), last).write.parquet(path)
     sent = spark.read.parquet(path)
     sent.select(*tables.NOTIFICATION_SCHEMA.names).write.mode("append").parquet(inbox)
     stream.run(notification_stream(spark, inbox, glob="*.parquet"))

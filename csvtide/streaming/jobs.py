@@ -42,13 +42,14 @@ def register_from_stream(spark: SparkSession, notifications: DataFrame, register
 
 
 def fanout(spark: SparkSession, make_stream: Callable[[], DataFrame], consumers: dict[str, Callable[[DataFrame], object]],
-           work_dir: str) -> dict[str, object]:
+           work_dir: str, trigger: dict | None = None) -> dict[str, object]:
     """Give every notification to each consumer, each with its own checkpoint.
 
     Before a consumer's callback sees a micro-batch, the delivery ids it is
     handed are appended to that consumer's delivery log, keyed by batch id.
-    A failing callback stops only its own query; the others run on.
-    Returns the failure of each consumer that failed.
+    A failing or blocked callback stops only its own query; the others run on.
+    Returns the failure of each consumer that failed.  With a ``trigger`` the
+    consumers keep running, and the query of each is returned.
     """
     failures: dict[str, object] = {}
     queries = {}
@@ -66,8 +67,10 @@ def fanout(spark: SparkSession, make_stream: Callable[[], DataFrame], consumers:
         queries[name] = (
             make_stream().writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{work_dir}/checkpoints/{name}")
-            .trigger(availableNow=True).start()
+            .trigger(**(trigger or {"availableNow": True})).start()
         )
+    if trigger:
+        return queries
     for name, query in queries.items():  # all run by now, so none waits for another
         try:
             run_to_end(query)

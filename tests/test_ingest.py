@@ -1,6 +1,7 @@
 import datetime as dt
 import hashlib
 import json
+import threading
 import uuid
 
 from csvtide.operators import publish as pub
@@ -113,17 +114,32 @@ def test_leftovers_and_nested_folders_do_not_mix(spark):
     assert [tuple(r) for r in spark.table(catalog.identifier("s.jan")).collect()] == [(2,)]
 
 
-def test_refresh_with_other_columns(spark):
+def test_readers_find_a_table_while_its_columns_change(spark):
+    """Also one that read the table before it was replaced; versions older than that are removed."""
     catalog, work = catalog_for(spark)
-    old = objects_frame(spark, [("SALES/jan/orders.csv", ORDERS)])
-    ingest.replace_latest(spark, catalog, old, work_dir=f"{work}/1").collect()
-    ident = catalog.identifier("sales.orders_20")
-    before = pub.table_location(spark, ident)
-    new = objects_frame(spark, [("SALES/jan/orders.csv", "id,note\nx1,hello\n")])
-    ingest.replace_latest(spark, catalog, new, work_dir=f"{work}/2").collect()
-    assert spark.table(ident).columns == ["id", "note"]
-    assert [tuple(r) for r in spark.table(ident).collect()] == [("x1", "hello")]
-    assert not pub.path_exists(spark, before)
+    bodies = [ORDERS, "id,note\nx1,hello\n", "id\n5\n", "a,b,c\n1,2,3\n"]
+    ident, seen, failures, done = catalog.identifier("sales.orders_20"), [], [], threading.Event()
+
+    def read():
+        while not done.is_set():
+            try:
+                spark.table(ident).collect()
+            except Exception as failure:
+                failures.append(failure)
+
+    for number, body in enumerate(bodies):
+        objects = objects_frame(spark, [("SALES/jan/orders.csv", body)])
+        ingest.replace_latest(spark, catalog, objects, work_dir=f"{work}/{number}").collect()
+        seen.append(spark.table(ident))
+        if number == 0:
+            reader = threading.Thread(target=read)
+            reader.start()
+    done.set()
+    reader.join()
+    assert not failures
+    assert [tuple(r) for r in seen[3].collect()] == [(1, 2, 3)] and [tuple(r) for r in seen[2].collect()] == [(5,)]
+    versions = [t.name for t in spark.catalog.listTables(catalog.namespace("sales.orders_20")) if t.name.startswith("_orders_20_")]
+    assert len(versions) == 2
 
 
 def message(i, key, etag):

@@ -1,9 +1,20 @@
-"""Stored objects that no notification named are loaded afterwards, once."""
+"""What was missed, blocked or stopped is made up for, and logs tell what happened."""
 
+import threading
+import time
+
+from pyspark.sql import functions as F
+
+from csvtide.functions import events as json_events
+from csvtide.operators import events, inventory, reconcile, register
+from csvtide.plans import ingest, store_jobs
 from csvtide.plans.ingest_jobs import fresh_catalog, replay_missed
+from csvtide.session import new_work_dir, run_tag
 from csvtide.sources import tables
+from csvtide.streaming import jobs
 from csvtide.streaming.ingest import IngestStream
 from csvtide.streaming.sources import notification_stream
+from helpers import rows_of
 
 
 def test_missed_objects_are_loaded_once(spark, data_root):
@@ -24,3 +35,68 @@ def test_missed_objects_are_loaded_once(spark, data_root):
             assert spark.table(catalog.identifier(row["target_table"])).count() == row["row_count"]
     logged = stream.outcomes().count()
     assert replay_missed(spark, stream, objects, inbox).isEmpty() and stream.outcomes().count() == logged
+
+
+def test_sent_notifications_reach_the_stream(spark, sf001):
+    """What the sweep sends decodes to the missed objects and, once registered, leaves nothing to send."""
+    listing, known = inventory.latest_snapshot(tables.store_listing(spark, sf001)), tables.register(spark, sf001)
+    folder = f"{new_work_dir(spark, 'sweep-test')}/inbox"
+    sent = store_jobs.send_missed(spark, listing, known, tables.notifications(spark, sf001), folder)
+    run = f"sweep_{run_tag()}"
+    spark.sql(f"CREATE DATABASE {run} LOCATION '{folder}-catalog'")
+    register.ensure_register(spark, f"{run}.etags")
+    known.write.insertInto(f"{run}.etags")
+    streamed = notification_stream(spark, folder, glob="*.parquet")
+    jobs.register_from_stream(spark, streamed, f"{run}.etags", f"{folder}-checkpoint")
+    found = events.decode(spark.read.parquet(folder).select(*tables.NOTIFICATION_SCHEMA.names))
+    assert rows_of(found, ["bucket", "src_file_path", "etag"]) == rows_of(sent, ["bucket", "object_key", "etag"]) and sent.count() > 0
+    assert reconcile.sweep_missed(listing, spark.table(f"{run}.etags")).isEmpty()
+
+
+def test_blocked_consumer_delays_no_other(spark, sf001):
+    inbox, work = f"{new_work_dir(spark, 'fanout-test')}/inbox", new_work_dir(spark, "fanout-test")
+    sample = tables.notifications(spark, sf001).select(*tables.NOTIFICATION_SCHEMA.names).limit(300).cache()
+    release, counted = threading.Event(), []
+
+    def blocked(batch):
+        release.wait(120)
+
+    def failing(batch):
+        raise ValueError("made to fail")
+
+    def counting(batch):
+        counted.append(batch.count())
+
+    def wait_for(total):
+        until = time.monotonic() + 90
+        while sum(counted) < total and time.monotonic() < until:
+            time.sleep(0.2)
+        assert sum(counted) == total
+
+    sample.where("delivery_id % 2 = 0").write.parquet(inbox)
+    consumers = {"blocked": blocked, "failing": failing, "counting": counting}
+    running = jobs.fanout(spark, lambda: notification_stream(spark, inbox, glob="*.parquet"), consumers, work, {"processingTime": "200 milliseconds"})
+    try:
+        wait_for(sample.where("delivery_id % 2 = 0").count())
+        sample.where("delivery_id % 2 = 1").write.mode("append").parquet(inbox)
+        wait_for(300)
+        assert running["counting"].isActive and running["failing"].exception() is not None
+    finally:
+        release.set()
+        for query in running.values():
+            query.stop()
+
+
+def test_backfill_keeps_its_outcomes(spark, data_root):
+    catalog, work = fresh_catalog(spark, "backfill-log")
+    outcomes = ingest.backfill(spark, catalog, tables.store_objects(spark, f"{data_root}/sf0.001"), work_dir=work)
+    assert rows_of(spark.read.parquet(f"{work}/log"), ["version_id", "status"]) == rows_of(outcomes, ["version_id", "status"])
+    assert not outcomes.where("status = 'published'").isEmpty()
+
+
+def test_only_json_is_admitted(spark):
+    """Made-up message bodies: one JSON value with nothing around it, or not."""
+    good = ['{"a":1}', '{"a":{"b":[1,2]},"a":3}', "[1]", "null", ' {"a":"it\'s"} ', '{"a":"]}"}', "{}"]
+    bad = ['{"a":1}] junk', '{"a":1}} junk', '{"a":1} junk', "{'a':1}", '{"a":1', "", '{"a":1},{"b":2}', '{"a":1}, "y":2', '{"a":1}]}', '{"a":1}}]', "{a:1}"]
+    found = spark.createDataFrame([(body,) for body in good + bad], "body string").where(json_events.is_json(F.col("body"))).collect()
+    assert sorted(r["body"] for r in found) == sorted(good)
