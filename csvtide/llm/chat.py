@@ -13,7 +13,8 @@ text can say anything and is read back exactly.  Assistant texts alone bear
 loss.
 
 A null role or text counts as empty, and an event with a null sequence
-number comes first.  Everything here is built from Spark's own column
+number comes first.  Events of equal number follow the order delta, regenerate,
+edit, and then that of their texts.  Everything here is built from Spark's own column
 functions.
 """
 
@@ -57,15 +58,17 @@ def messages_as_events(messages: DataFrame) -> DataFrame:
 
 def final_messages(events: DataFrame) -> DataFrame:
     """Fold events (conv_id, message, seq, action, role, text) into (conv_id, message, first_seq, role, text)."""
-    event = F.struct("seq", "action", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     resets = F.col("action").isin("edit", "regenerate")
+    rank = F.when(F.col("action") == "regenerate", 1).when(F.col("action") == "edit", 2).otherwise(0)
+    event = F.struct("seq", rank.alias("rank"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     log = events.groupBy("conv_id", "message").agg(
-        F.sort_array(F.collect_list(event)).alias("log"), F.max(F.when(resets, F.col("seq"))).alias("reset")
-    )
-    live = F.filter("log", lambda e: (F.col("reset").isNull() | (e["seq"] >= F.col("reset"))) & (e["action"] != "regenerate"))
+        F.sort_array(F.collect_list(event)).alias("log"), F.max(F.when(resets, F.struct("seq", rank.alias("rank")))).alias("reset"))
+    # Only what follows the last reset counts, and of several edits at that place the last.
+    after = F.filter("log", lambda e: F.col("reset").isNull() | (F.struct(e["seq"], e["rank"]) > F.col("reset")))
+    edit = F.array_max(F.filter("log", lambda e: (e["rank"] == 2) & (F.struct(e["seq"], e["rank"]) == F.col("reset"))))
     return log.select(
         "conv_id", "message", F.col("log")[0]["seq"].alias("first_seq"), F.col("log")[0]["role"].alias("role"),
-        F.array_join(F.transform(live, lambda e: e["text"]), "").alias("text"),
+        F.concat(F.coalesce(edit["text"], F.lit("")), F.array_join(F.transform(after, lambda e: e["text"]), "")).alias("text"),
     )
 
 

@@ -5,7 +5,7 @@ occurs in more than ``LINE_SHARE`` of the host's documents, and in more than
 ``LINE_DOCS`` of them.  Lines are compared lower-cased with white space
 collapsed.  Copies of one document are counted once, so a page that was
 crawled often does not make its own lines look like boilerplate: documents are
-told apart by the line that the fewest documents of the host share, whatever
+told apart by the two lines that the fewest documents of the host share, whatever
 the length of the others.  A line of which one end is shared counts as shared,
 as an edited copy has such lines, and digits are left out, as dates and
 counters change from copy to copy.  Boilerplate lines are removed, and a
@@ -142,8 +142,9 @@ def boilerplate_lines(docs: DataFrame, share: float = LINE_SHARE, at_least: int
     place = lambda end: F.coalesce(F.array_position("__ends", end), F.lit(0))
     shared = F.transform(F.filter("lines", lambda line: line["length"] > 0), lambda line: F.struct(
         F.greatest(place(line["head"]), place(line["tail"])).alias("place"), (-line["length"]).alias("shorter"), F.xxhash64(line["head"], line["tail"]).alias("key")))
-    told = materialize(with_host_list(marked, ranked, "__ends"), own=F.array_min(shared))
-    identity = F.when(F.col("own.place") > 0, F.col("own.place")).otherwise(F.col("own.key"))
+    # Two lines, as documents of one stock of lines often have one in common; with more, edited copies would seem different.
+    told = materialize(with_host_list(marked, ranked, "__ends"), own=F.slice(F.sort_array(F.array_distinct(shared)), 1, 2))
+    identity = F.xxhash64(F.transform("own", lambda line: F.when(line["place"] > 0, line["place"]).otherwise(line["key"])))
     seen = told.select("source", identity.alias("identity"), each(F.array_distinct("lines.key"))).distinct()
     return common_keys(seen, share, at_least).groupBy("__host").agg(F.collect_list("key").alias("__frequent"))
 

@@ -139,6 +139,29 @@ def test_long_footers_are_boilerplate(spark):
     assert not any(line in text for text in kept.values() for line in (menu, notice, footer))
 
 
+def test_pages_from_a_stock_of_lines_are_documents_each(spark):
+    """Made-up pages that share a menu and draw their other lines from a few: all these lines are found, as no page is a copy."""
+    menu, stock, rng = "home about contact", [prose(12) for _ in range(15)], np.random.default_rng(8)
+    rows = [(i, "a", "\n".join([menu, *rng.permutation(stock)[:4], prose(14)][: 6 if i % 2 else 5])) for i in range(1000)]
+    rows += [(2000 + i, "a", "\n".join([menu, stock[0], "one page that was crawled very often and tells the same each time"])) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    kept = {r.doc_id: r.text for r in quality.clean_documents(docs).collect()}
+    # What remains is a page's own line, where it has one; the crawled page counts once, so its line is no boilerplate.
+    assert kept == {i: text.split("\n")[5] for i, _, text in rows[:1000] if i % 2} | {2000 + i: rows[-1][2].split("\n")[2] for i in range(500)}
+
+
+@pytest.mark.parametrize("events, text", [
+    ([(1, "delta", "old"), (1, "edit", "new")], "new"),
+    ([(None, "delta", "old"), (None, "edit", "new"), (2, "delta", "er")], "newer"),
+    ([(1, "edit", "a"), (1, "edit", "b"), (1, "delta", "c")], "b"),
+    ([(1, "delta", "a"), (2, "regenerate", "x"), (2, "delta", "b"), (3, "delta", "c")], "c"),
+    ([(1, "delta", "b"), (1, "delta", "a"), (None, "regenerate", None)], "ab"),
+])
+def test_events_of_equal_number(spark, events, text):
+    log = spark.createDataFrame([(1, 1, seq, action, "user", said) for seq, action, said in events], "conv_id int, message int, seq int, action string, role string, text string")
+    assert [r.text for r in chat.final_messages(log).collect()] == [text]
+
+
 def test_events_fold_into_messages(spark):
     log = [  # made up for the test
         (1, "a", 1, "delta", "user", "hi [INST]"), (1, "b", 2, "delta", "assistant", "bad"), (1, "b", 3, "regenerate", "assistant", None),
