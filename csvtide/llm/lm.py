@@ -1,14 +1,16 @@
 """Text scoring with a log-bilinear neural language model.
 
-The model predicts a word's class from the word before it and the word from
-its class.  The ``OWN_CLASS`` most frequent words are classes of their own;
-all other words share ``ENDINGS`` classes by their last three bytes, so words
-never seen in training have a class too.  The class before gives a vector,
-its products with the vectors of all classes plus their biases give scores,
-and a softmax over them the probabilities.  The vectors are trained in numpy
-by noise-contrastive estimation.  As there are few classes, the estimate uses
-the counts of all neighbouring classes in the corpus, and the expected noise
-in place of drawn samples.
+The model predicts a word's class from the words before it and the word from
+its class.  The most frequent words are classes of their own, ``OWN_CLASSES``
+times the 0.15th power of the number of distinct words, so that a larger corpus
+gives a larger model; all other words share ``ENDINGS`` classes by their last
+three bytes, so words never seen in training have a class too.  Each preceding
+word's class gives a vector, its products with the vectors of all classes plus
+their biases give scores, and a softmax over them probabilities; those that the
+``WEIGHTS`` nearest words give are averaged with these weights.  The vectors are
+trained in numpy by noise-contrastive estimation.  As there are few classes, the
+estimate uses the counts of all pairs of classes in the corpus, and the expected
+noise in place of drawn samples.
 
 Word counts and class pairs are counted over the whole training corpus by
 Spark.  Each task holds the ``HEAD`` most frequent words with their counts;
@@ -37,7 +39,8 @@ from csvtide.session import cut_lineage
 
 END = b" "  # no word holds a space
 HEAD = 200_000
-OWN_CLASS = 500
+OWN_CLASSES = 70
+WEIGHTS = (0.6, 0.4)  # of the word before, and of the one before that
 ENDINGS = 256
 SIZE = 32
 NOISE = 10
@@ -45,7 +48,7 @@ STEPS = 300
 KEPT_COUNTS = 500_000
 
 COUNT = pa.schema([("word", pa.binary()), ("n", pa.int64())])
-PAIR = pa.schema([("before", pa.int32()), ("after", pa.int32()), ("n", pa.int64())])
+PAIR = pa.schema([("apart", pa.int32()), ("before", pa.int32()), ("after", pa.int32()), ("n", pa.int64())])
 PART = pa.schema([
     ("row", pa.int64()), ("word", pa.binary()), ("n", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()),
     ("known", pa.int64()), ("counts", pa.float64()), ("model", pa.float64()),
@@ -57,16 +60,13 @@ def words_of(text: str | None) -> list[bytes]:
     return [*text.encode().lower().split(), END] if text else [END]
 
 
-def ending_class(word: bytes) -> int:
-    return OWN_CLASS + zlib.crc32(word[-3:]) % ENDINGS
-
-
 @dataclass
 class Vocabulary:
     """The most frequent words, their counts, and what the whole corpus adds up to."""
 
     words: list[bytes]
     counts: np.ndarray
+    own: int  # words that are classes of their own
     tokens: int
     distinct: int
     class_totals: np.ndarray  # of each class: tokens + (distinct words + 1) / 2
@@ -75,29 +75,39 @@ class Vocabulary:
 
     def __post_init__(self) -> None:
         self.places = {w: i for i, w in enumerate(self.words)}
-        self.classes = np.array([i if i < OWN_CLASS else ending_class(w) for i, w in enumerate(self.words)], np.int32)
+        self.classes = np.array([i if i < self.own else self.ending_class(w) for i, w in enumerate(self.words)], np.int32)
+
+    def ending_class(self, word: bytes) -> int:
+        return self.own + zlib.crc32(word[-3:]) % ENDINGS
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Places in the vocabulary (-1: not there) and classes of the words."""
         places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int32, len(words))
         classes = self.classes[places] if self.words else np.zeros(len(words), np.int32)
         for i in np.flatnonzero(places < 0).tolist():
-            classes[i] = ending_class(words[i])
+            classes[i] = self.ending_class(words[i])
         return places, classes
 
 
+def before(classes: np.ndarray, apart: int) -> np.ndarray:
+    """The class so many places before each of a text's; a text, which closes with an end token, also begins after such."""
+    return np.concatenate([np.full(apart, classes[-1]), classes])[: len(classes)]
+
+
 @dataclass(frozen=True)
 class LogBilinearModel:
     vocabulary: Vocabulary
-    context: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    weights: tuple[float, ...]
+    vectors: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # context, target and bias by distance, from 1
 
-    def log_probabilities(self) -> np.ndarray:
-        """log10 of the probability of each class (column) after each class (row)."""
-        scores = self.context @ self.target.T + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
+    def probabilities(self) -> list[np.ndarray]:
+        """By distance, the weighted probability of each class (column) after each class (row)."""
+        found = []
+        for weight, (context, target, bias) in zip(self.weights, self.vectors):
+            scores = context @ target.T + bias
+            odds = np.exp(scores - scores.max(1, keepdims=True))
+            found.append((weight * odds / odds.sum(1, keepdims=True)).astype(np.float32))
+        return found
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -118,27 +128,25 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def class_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each other one in all texts; a text begins after an end token."""
-    shared, classes = docs.sparkSession.sparkContext.broadcast(vocabulary), OWN_CLASS + ENDINGS
+    """By distance, how often each class follows each other one in all texts."""
+    shared, classes, distances = docs.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.own + ENDINGS, len(WEIGHTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(classes * classes, np.int64)
+        sums = np.zeros((distances, classes * classes), np.int64)
         for batch in batches:
-            codes = []
-            for text in batch["text"]:
-                after = shared.value.look_up(words_of(text.as_py()))[1]
-                codes.append(np.roll(after, 1) * classes + after)  # the last token is the end token
-            if codes:
-                sums += np.bincount(np.concatenate(codes), minlength=len(sums))
-        seen = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen // classes, pa.int32()), pa.array(seen % classes, pa.int32()), pa.array(sums[seen])], schema=PAIR
-        )
-
-    pairs = docs.select("text").mapInArrow(count, "before int, after int, n bigint")
-    found = pairs.groupBy("before", "after").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros((classes, classes))
-    out[found["before"].to_numpy(), found["after"].to_numpy()] = found["n"].to_numpy()
+            found = [shared.value.look_up(words_of(text.as_py()))[1] for text in batch["text"]]
+            for apart in range(distances if found else 0):
+                codes = np.concatenate([before(after, apart + 1) * classes + after for after in found])
+                sums[apart] += np.bincount(codes, minlength=classes * classes)
+        for apart, counts in enumerate(sums):
+            seen = np.flatnonzero(counts)
+            columns = [np.full(len(seen), apart), seen // classes, seen % classes]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int32()) for c in columns], pa.array(counts[seen])], schema=PAIR)
+
+    pairs = docs.select("text").mapInArrow(count, "apart int, before int, after int, n bigint")
+    found = pairs.groupBy("apart", "before", "after").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros((distances, classes, classes))
+    out[tuple(found[name].to_numpy() for name in ("apart", "before", "after"))] = found["n"].to_numpy()
     return out
 
 
@@ -162,22 +170,31 @@ def train(pairs: np.ndarray, size: int = SIZE, steps: int = STEPS, noise: int =
     return tuple(values)
 
 
+def frequent_words(counts: DataFrame) -> pa.Table:
+    """The ``HEAD`` most frequent words at most, those of equal count all or none, with the most frequent first."""
+    words_by_count = sorted(counts.groupBy("n").count().collect(), reverse=True)  # as many rows as there are different counts
+    reached = np.cumsum([row["count"] for row in words_by_count])
+    least = max((row["n"] for row, total in zip(words_by_count, reached) if total > HEAD), default=0)
+    return counts.where(F.col("n") > least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
 def fit(docs: DataFrame) -> tuple[LogBilinearModel, DataFrame]:
     """The model of all texts in ``docs``, and the table of their word counts."""
     counts = cut_lineage(word_counts(docs))
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
+    head = frequent_words(counts)
     words, n = head["word"].to_pylist(), head["n"].to_numpy()
-    ending = OWN_CLASS + F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS
+    ending = F.crc32(F.expr("substring(word, -3, 3)")) % ENDINGS
     sums = counts.groupBy(ending.alias("class")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()
     tokens, distinct = sum(r.n for r in sums), sum(r.words for r in sums)
-    totals = np.full(OWN_CLASS + ENDINGS, 0.5)
+    own = min(int(OWN_CLASSES * distinct**0.15), len(words))
+    vocabulary = Vocabulary(words, n, own, tokens, distinct, np.full(own + ENDINGS, 0.5))
+    totals = vocabulary.class_totals
     for r in sums:
-        totals[r["class"]] += r.n + 0.5 * r.words
-    for i, word in enumerate(words[:OWN_CLASS]):
-        totals[ending_class(word)] -= n[i] + 0.5
+        totals[own + r["class"]] += r.n + 0.5 * r.words
+    for i, word in enumerate(words[:own]):
+        totals[vocabulary.ending_class(word)] -= n[i] + 0.5
         totals[i] = n[i] + 0.5
-    vocabulary = Vocabulary(words, n, tokens, distinct, totals)
-    return LogBilinearModel(vocabulary, *train(class_pairs(docs, vocabulary))), counts
+    return LogBilinearModel(vocabulary, WEIGHTS, [train(pairs) for pairs in class_pairs(docs, vocabulary)]), counts
 
 
 def score(docs: DataFrame, model: LogBilinearModel, counts: DataFrame) -> DataFrame:
@@ -189,7 +206,7 @@ def score(docs: DataFrame, model: LogBilinearModel, counts: DataFrame) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, following = shared.value.vocabulary, shared.value.log_probabilities()
+        vocabulary, following = shared.value.vocabulary, shared.value.probabilities()
         logs, totals = np.log10(vocabulary.counts + 0.5), np.log10(vocabulary.class_totals)
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
@@ -198,10 +215,11 @@ def score(docs: DataFrame, model: LogBilinearModel, counts: DataFrame) -> DataFr
                 words = words_of(text.as_py())
                 places, classes = vocabulary.look_up(words)
                 known = places[places >= 0]
+                likely = sum(table[before(classes, apart), classes] for apart, table in enumerate(following, start=1))
                 rows.append({
                     # A word of its own gives the document's row a place of its own in the join.
                     "row": row, "word": END + str(row).encode(), "n": 0, "doc_id": doc_id, "n_tokens": len(words), "known": len(known),
-                    "counts": float(logs[known].sum()), "model": float((following[np.roll(classes, 1), classes] - totals[classes]).sum()),
+                    "counts": float(logs[known].sum()), "model": float((np.log10(likely, dtype=float) - totals[classes]).sum()),
                 })
                 rare = Counter(words[i] for i in np.flatnonzero(places < 0).tolist())
                 rows.extend({"row": row, "word": w, "n": n} for w, n in rare.items())
