@@ -1,10 +1,13 @@
 """Changes between versions, applied to the earlier records, give the later ones."""
 
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
 import reference_csv as model
+from csvtide.operators import versions as operators
 from csvtide.plans import merge_jobs
 from csvtide.sources import tables
 
@@ -65,3 +68,29 @@ def test_history_gives_every_version(spark, folder, by_key):
         # Versions of equal time cannot be told apart by a span's end.
         if len(last) == len(versions):
             assert held == [copies(records, columns) for *_, records in versions]
+
+
+@pytest.fixture(scope="module")
+def made_up(spark):
+    """Three versions of one object, made up for the test: a column comes in the second, and records change, repeat and return."""
+    records = {"v1": [["1", "a"], ["1", "a"], ["2", "b"]], "v2": [["a", "1", ""], ["c", "3", "x"]], "v3": [["2", "b"], ["1", "a"]]}
+    names = {"v1": ["id", "name"], "v2": ["name", "id", "note"], "v3": ["id", "name"]}
+    versions = spark.createDataFrame(
+        [(v, "b", "k.csv", datetime(2026, 1, i + 1), names[v], len(rows)) for i, (v, rows) in enumerate(records.items())],
+        "version_id string, bucket string, object_key string, last_modified timestamp_ntz, own array<string>, row_count bigint")
+    return versions, spark.createDataFrame(list(records.items()), "version_id string, records array<array<string>>")
+
+
+def exchanged_by_record(df):
+    return re.search(r"hashpartitioning\([^)]*record#", df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("together", [200_000, 1])
+def test_changes_move_each_record_once(made_up, monkeypatch, together):
+    monkeypatch.setattr(operators, "TOGETHER", together)
+    changes = operators.record_changes(*made_up)
+    assert not exchanged_by_record(changes)
+    found = {(r["prev_version_id"], r["version_id"], r["change"], tuple(r["record"]), r["copies"]) for r in changes.collect()}
+    assert found == {
+        ("v1", "v2", "delete", ("1", "a", None), 1), ("v1", "v2", "delete", ("2", "b", None), 1), ("v1", "v2", "insert", ("3", "c", "x"), 1),
+        ("v2", "v3", "delete", ("3", "c", "x"), 1), ("v2", "v3", "insert", ("2", "b", None), 1)}
