@@ -94,3 +94,18 @@ def test_changes_move_each_record_once(made_up, monkeypatch, together):
     assert found == {
         ("v1", "v2", "delete", ("1", "a", None), 1), ("v1", "v2", "delete", ("2", "b", None), 1), ("v1", "v2", "insert", ("3", "c", "x"), 1),
         ("v2", "v3", "delete", ("3", "c", "x"), 1), ("v2", "v3", "insert", ("2", "b", None), 1)}
+
+
+@pytest.mark.parametrize("together", [200_000, 1])
+def test_history_moves_each_record_once(made_up, monkeypatch, together):
+    monkeypatch.setattr(operators, "TOGETHER", together)
+    versions, batches = made_up
+    whole = operators.record_history(versions, batches)
+    earlier, later = versions.where("version_id != 'v3'"), versions.where("version_id = 'v3'")
+    extended = operators.extended_history(operators.record_history(earlier, batches), earlier, later, batches)
+    assert not exchanged_by_record(whole) and not exchanged_by_record(extended)
+    days = lambda *when: tuple(w and w.day for w in when)
+    found = [{(tuple(r["record"]), r["copies"], r["from_version"], *days(r["valid_from"], r["valid_to"])) for r in df.collect()} for df in (whole, extended)]
+    assert found[0] == found[1] == {
+        (("1", "a", None), 2, "v1", 1, 2), (("1", "a", None), 1, "v2", 2, None), (("2", "b", None), 1, "v1", 1, 2),
+        (("3", "c", "x"), 1, "v2", 2, 3), (("2", "b", None), 1, "v3", 3, None)}
