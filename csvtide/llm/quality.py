@@ -48,8 +48,8 @@ def single_spaced(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    spaced = single_spaced(text)
-    return F.when(F.length(spaced) > 0, F.split(spaced, " ")).otherwise(F.array().cast("array<string>"))
+    """The words between white space.  One split finds them all; text that begins or ends with white space adds empty ones."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), "")
 
 
 def lines_of(text: Column) -> Column:

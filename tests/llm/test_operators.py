@@ -111,6 +111,14 @@ def test_one_of_each_group_stays(spark, docs_of):
     assert sorted((r.doc_id for r in found.collect()), key=repr) == [3, 7, 9, None]
 
 
+def test_words_take_one_pass_over_the_white_space(spark):
+    texts = ["", " ", "\t\n", "one", " a  b\r\nc\x0b\x0cd ", "a\u00a0b c\u2003d", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(quality.words_of(F.col("text")).alias("words"))
+    assert [r.words for r in found.collect()] == [re.findall("[^ \t-\r]+", t or "") for t in texts]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("regexp_replace|split", plan)) == 1
+
+
 def test_boilerplate_lines(spark):
     menu = "home about contact"
     rows = [(i, "a", f"{menu}\n{prose(40)}") for i in range(60)] + [(100 + i, "b", f"{menu.upper()}\n{prose(40)}") for i in range(5)]
